@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import clean_name, platform
-from playmart.plans.star import KEY_COLUMNS, trim_state_codes
+from playmart.plans.star import trim_state_codes
 
 
 # ---------------------------------------------------------------- sessions and paths
@@ -134,13 +134,16 @@ def platform_breakdown(listens: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- data quality
 
-DIMENSIONS = ("user", "artist", "song", "location", "date")
+# Dimension name and its key column in the fact.
+DIMENSION_KEYS = {"user": "user_key", "artist": "artist_key", "song": "song_key",
+                  "location": "location_key", "date": "date_key"}
+DIMENSIONS = tuple(DIMENSION_KEYS)
 
 
 def unresolved_plays(fact: DataFrame) -> DataFrame:
     """Plays missing each dimension's key, out of all plays; one pass over the fact."""
     counts = fact.agg(F.count(F.lit(1)).alias("total_plays"),
-                      *[F.count(F.when(F.col(k).isNull(), 1)).alias(d) for d, k in zip(DIMENSIONS, KEY_COLUMNS)])
+                      *[F.count(F.when(F.col(k).isNull(), 1)).alias(d) for d, k in DIMENSION_KEYS.items()])
     stacked = ", ".join(f"'{d}', {d}" for d in DIMENSIONS)
     return (counts.selectExpr(f"stack({len(DIMENSIONS)}, {stacked}) AS (dimension, unresolved)", "total_plays")
             .select("dimension", F.col("unresolved").cast("long"), "total_plays",

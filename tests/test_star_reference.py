@@ -4,6 +4,7 @@ import pytest
 
 from playmart.jobs import dashboard, star
 from playmart.plans.sql import reference_sql
+from tests.conftest import data_root
 from tests.helpers import assert_same, duck
 
 QUERIES = {
@@ -26,14 +27,24 @@ QUERIES = {
 }
 
 
+_CONS = {}
+
+
+def _con(scale):
+    if scale not in _CONS:
+        _CONS[scale] = duck(data_root(scale))
+    return _CONS[scale]
+
+
 @pytest.fixture(scope="module")
 def con(sf001):
-    return duck(sf001)
+    return _con("sf0.01")
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, sf001, con, name):
-    assert_same(QUERIES[name](spark, sf001), con, reference_sql(name))
+def test_matches_reference_sql(spark, name, scale):
+    assert_same(QUERIES[name](spark, data_root(scale)), _con(scale), reference_sql(name))
 
 
 def test_wide_view_matches_single_pass(spark, sf001, con):
