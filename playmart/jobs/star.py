@@ -143,3 +143,15 @@ def star_schema_checks(spark: SparkSession, root: str) -> DataFrame:
     results = checks.star_schema_checks(tables, listens)
     checks.assert_checks_pass(results)
     return spark.createDataFrame([(n, v, v == 0) for n, v in results], CHECKS_SCHEMA)
+
+
+def fact_streams_incremental_day(spark: SparkSession, root: str, day: str = "2024-03-01") -> DataFrame:
+    """Load one day of plays into a partitioned fact table without rebuilding it."""
+    import uuid
+
+    from playmart.plans.incremental import create_fact_table, load_fact_day
+    listens, songs, states = _inputs(spark, root)
+    location = work_dir(spark, "fact_by_day")
+    table = f"fact_streams_{uuid.uuid4().hex[:12]}"
+    create_fact_table(spark, table, location)
+    return load_fact_day(spark, table, listens, songs, states, day)

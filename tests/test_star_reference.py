@@ -13,6 +13,9 @@ QUERIES = {
     "dim_users": star.dim_users,
     "dim_location": star.dim_location,
     "fact_streams": star.fact_streams,
+    "fact_streams_incremental_day": star.fact_streams_incremental_day,
+    "dim_datetime": star.dim_datetime,
+    "build_star_schema": star.build_star_schema,
     "top_songs": dashboard.top_songs,
     "top_songs_by_state": dashboard.top_songs_by_state,
     "top_artists": dashboard.top_artists,
