@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import clean_name
@@ -95,60 +95,54 @@ def play_matrix(listens: DataFrame, songs: DataFrame) -> DataFrame:
 
 def song_recommendations(listens: DataFrame, songs: DataFrame, n: int = 10, rank: int = 16,
                          iterations: int = 10, seed: int = 7) -> DataFrame:
-    """Ten catalogue songs per listener that they have not played, by implicit-feedback ALS.
+    """``n`` catalogue songs per listener that they have not played, by implicit-feedback ALS.
 
-    Candidates are taken from each user's top ``n + played`` scores; users
-    whose window still holds fewer than ``n`` unplayed songs are asked again
-    with a window twice as large, until every user has ``n`` or the catalogue
-    is exhausted.
+    A user who played p distinct catalogue songs is scored against the top
+    n + p items, which must hold at least n unplayed ones, so the result is
+    exact without scoring every (user, song) pair. Users are grouped in tiers
+    of that size rounded up to a power of four, one scoring pass per tier, so
+    the work grows with the plays rather than with the heaviest listener.
     """
     matrix = play_matrix(listens, songs)
     catalogue = songs.select("song_id").where(F.col("song_id").isNotNull())
     song_index = StringIndexer(inputCol="song_id", outputCol="item").fit(catalogue)
     users = listens.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    user_index = StringIndexer(inputCol="uid", outputCol="user").fit(users.select(F.col("user_id").cast("string").alias("uid")))
-    ratings = user_index.transform(song_index.transform(matrix).withColumn("uid", F.col("user_id").cast("string")))
-    ratings = ratings.select(F.col("user").cast("int"), F.col("item").cast("int"), F.col("plays").cast("float"),
-                             "user_id", "song_id")
-    als = ALS(userCol="user", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank,
-              maxIter=iterations, seed=seed, coldStartStrategy="drop", nonnegative=True)
-    model = als.fit(ratings)
+    bounds = users.agg(F.min("user_id"), F.max("user_id")).first()
+    if bounds[0] is None:
+        return listens.sparkSession.createDataFrame([], "user_id long, position int, song_id string, score double")
+    if -(2 ** 31) <= bounds[0] and bounds[1] < 2 ** 31:
+        ids = users.select("user_id", F.col("user_id").cast("int").alias("user"))
+    else:
+        indexer = StringIndexer(inputCol="_uid", outputCol="_u").fit(
+            users.select(F.col("user_id").cast("string").alias("_uid")))
+        ids = indexer.transform(users.withColumn("_uid", F.col("user_id").cast("string"))) \
+            .select("user_id", F.col("_u").cast("int").alias("user"))
+    ratings = (song_index.transform(matrix).join(ids, "user_id")
+               .select("user", F.col("item").cast("int"), F.col("plays").cast("float")))
+    model = ALS(userCol="user", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank,
+                maxIter=iterations, seed=seed, coldStartStrategy="drop", nonnegative=True).fit(ratings)
     played = ratings.select("user", "item")
-    all_users = user_index.transform(users.withColumn("uid", F.col("user_id").cast("string"))) \
-        .select(F.col("user").cast("int"), "user_id")
-    n_items = catalogue.count()
-    max_played = played.groupBy("user").count().agg(F.max("count")).first()[0] or 0
-    window = min(n + max_played, n_items)
-    pending = all_users.select("user")
+    n_items = len(song_index.labels)
+    need = (ids.join(played.groupBy("user").agg(F.count(F.lit(1)).alias("p")), "user", "left")
+            .select("user", F.least(F.lit(n_items), F.lit(n) + F.coalesce("p", F.lit(0))).alias("need")))
+    tier = F.least(F.lit(n_items), F.pow(F.lit(4), F.ceil(F.log(4.0, "need"))).cast("int"))
+    tiers = sorted(r[0] for r in need.select(tier.alias("t")).distinct().collect())
     found = None
-    while True:
-        recs = (model.recommendForUserSubset(pending, window)
+    for size in tiers:
+        members = need.where(tier == size).select("user")
+        recs = (model.recommendForUserSubset(members, int(size))
                 .select("user", F.explode("recommendations").alias("r"))
                 .select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")))
-        unplayed = recs.join(played, ["user", "item"], "left_anti")
-        ranked = unplayed.withColumn("position", F.row_number().over(
-            _by_user().orderBy(F.col("score").desc(), F.col("item"))))
-        top = ranked.where(F.col("position") <= n).checkpoint()
-        found = top if found is None else found.unionByName(top)
-        short = top.groupBy("user").count().where(F.col("count") < n).select("user")
-        missing = pending.join(top.select("user").distinct(), "user", "left_anti")
-        pending = short.unionByName(missing).distinct()
-        if window >= n_items or pending.isEmpty():
-            break
-        found = found.join(pending, "user", "left_anti")
-        window = min(window * 2, n_items)
-    labels = song_index.labels
-    item_to_song = songs.sparkSession.createDataFrame(
-        [(i, s) for i, s in enumerate(labels)], "item int, song_id string")
-    return (found.join(all_users, "user").join(item_to_song, "item")
+        found = recs if found is None else found.unionByName(recs)
+    unplayed = found.join(played, ["user", "item"], "left_anti")
+    ranked = unplayed.withColumn("position", F.row_number().over(
+        Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))))
+    to_song = IndexToString(inputCol="item", outputCol="song_id", labels=song_index.labels)
+    top = to_song.transform(ranked.where(F.col("position") <= n))
+    return (top.join(ids, "user")
             .select("user_id", F.col("position").cast("int"), "song_id", F.col("score").cast("double")))
 
 
-def _by_user():
-    from pyspark.sql import Window
-    return Window.partitionBy("user")
-
-
 # ---------------------------------------------------------------- churn
 
 CHURN_PAGES = ("NextSong", "Thumbs Up", "Thumbs Down", "Add to Playlist", "Add Friend", "Roll Advert",

@@ -36,12 +36,16 @@ def song_transitions(listens: DataFrame) -> DataFrame:
     """How often one song directly follows another within a session.
 
     Exact repeated rows count once. Plays are ordered by time, then position
-    in the session; the remaining columns only break exact ties.
+    in the session; the remaining columns only break exact ties. Repeats sit
+    next to each other in that order, so one shuffle by session serves both
+    the repeat removal and the pairing.
     """
-    rows = listens.where(F.col("session_id").isNotNull()).distinct()
+    rows = listens.where(F.col("session_id").isNotNull())
     order = ["ts", "item_in_session"] + [c for c in rows.columns if c not in ("ts", "item_in_session", "session_id")]
     w = Window.partitionBy("session_id").orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    pairs = rows.select(
+    whole = F.struct(*[F.col(c) for c in order])
+    distinct = rows.withColumn("_repeat", F.lag(whole).over(w).eqNullSafe(whole)).where(~F.col("_repeat"))
+    pairs = distinct.select(
         F.col("artist").alias("from_artist"), F.col("song").alias("from_song"),
         F.lead("artist").over(w).alias("to_artist"), F.lead("song").over(w).alias("to_song"))
     return (pairs.dropna(subset=["from_artist", "from_song", "to_artist", "to_song"])
