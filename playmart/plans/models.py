@@ -117,14 +117,19 @@ def song_recommendations(listens: DataFrame, songs: DataFrame, n: int = 10, rank
             users.select(F.col("user_id").cast("string").alias("_uid")))
         ids = indexer.transform(users.withColumn("_uid", F.col("user_id").cast("string"))) \
             .select("user_id", F.col("_u").cast("int").alias("user"))
+    # Read by training, by the played-song filter and by every tier: kept once.
     ratings = (song_index.transform(matrix).join(ids, "user_id")
-               .select("user", F.col("item").cast("int"), F.col("plays").cast("float")))
+               .select("user", F.col("item").cast("int"), F.col("plays").cast("float"))).persist()
+    # Factor blocks follow the cluster's parallelism, within ALS's useful range.
+    blocks = max(2, min(listens.sparkSession.sparkContext.defaultParallelism, 100))
     model = ALS(userCol="user", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank,
-                maxIter=iterations, seed=seed, coldStartStrategy="drop", nonnegative=True).fit(ratings)
+                maxIter=iterations, seed=seed, coldStartStrategy="drop", nonnegative=True,
+                numUserBlocks=blocks, numItemBlocks=blocks).fit(ratings)
     played = ratings.select("user", "item")
     n_items = len(song_index.labels)
     need = (ids.join(played.groupBy("user").agg(F.count(F.lit(1)).alias("p")), "user", "left")
-            .select("user", F.least(F.lit(n_items), F.lit(n) + F.coalesce("p", F.lit(0))).alias("need")))
+            .select("user", F.least(F.lit(n_items), F.lit(n) + F.coalesce("p", F.lit(0))).alias("need"))
+            .persist())
     tier = F.least(F.lit(n_items), F.pow(F.lit(4), F.ceil(F.log(4.0, "need"))).cast("int"))
     tiers = sorted(r[0] for r in need.select(tier.alias("t")).distinct().collect())
     found = None
