@@ -252,13 +252,15 @@ def resolve_plays(listens: DataFrame, dims: StarInputs) -> DataFrame:
     out = join_valid_version(plays, users, "user_id", F.col("_play_date"),
                              valid_from="row_activation_date", valid_to="row_expiration_date",
                              history_key="_uid")
-    artists = dims.artists.select(
+    # Catalogue-derived lookups are broadcast when their estimated size allows, so the
+    # hottest song or artist never concentrates in one task.
+    artists = broadcast_if_bounded(dims.artists.select(
         F.col("name").alias("artist_name"), "artist_key",
-        F.col("latitude").alias("artist_latitude"), F.col("longitude").alias("artist_longitude"))
+        F.col("latitude").alias("artist_latitude"), F.col("longitude").alias("artist_longitude")))
     out = out.join(artists, out["_artist"] == artists["artist_name"], "left")
-    songs = dims.songs.select(
+    songs = broadcast_if_bounded(dims.songs.select(
         F.col("artist_name").alias("_s_artist"), F.col("title").alias("song_name"), "song_key",
-        F.col("duration").alias("song_duration"), "tempo")
+        F.col("duration").alias("song_duration"), "tempo"))
     out = out.join(songs, (out["_artist"] == songs["_s_artist"]) & (out["_song"] == songs["song_name"]),
                    "left")
     places = dims.places.select(
