@@ -87,6 +87,13 @@ def build_tables(spark: SparkSession, root: str, target: str | None = None,
     ``validate`` the invariants are checked and a failure raises.
     """
     listens, songs, states = _inputs(spark, root)
+    return build_tables_from(spark, listens, songs, states, target, validate)
+
+
+def build_tables_from(spark: SparkSession, listens: DataFrame, songs: DataFrame, states: DataFrame,
+                      target: str | None = None, validate: bool = True) -> dict[str, DataFrame]:
+    """``build_tables`` over given DataFrames (staged plays, catalogue, region codes)."""
+    prepare(spark)
     target = target or work_dir(spark, "star")
     lo, hi = star.calendar_bounds(listens)
     tables: dict[str, DataFrame] = {}

@@ -132,8 +132,10 @@ def users_from_history(history: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- locations
 
 def trim_state_codes(state_codes: DataFrame) -> DataFrame:
-    return state_codes.select(F.trim("state_code").alias("state_code"),
-                              F.trim("state_name").alias("state_name"))
+    """Region codes and names with surrounding white space removed."""
+    edges = r"^\s+|\s+$"
+    return state_codes.select(F.regexp_replace("state_code", edges, "").alias("state_code"),
+                              F.regexp_replace("state_name", edges, "").alias("state_name"))
 
 
 def location_places(listens: DataFrame, state_codes: DataFrame) -> DataFrame:
