@@ -69,7 +69,7 @@ def fact_streams(spark: SparkSession, root: str) -> DataFrame:
     """Play fact, written partitioned by the play's UTC date and read back."""
     fact = star.fact_streams(resolved_plays(spark, root))
     stored = overwrite_table(fact.withColumn("play_date", F.to_date("ts")), work_dir(spark, "fact_streams"),
-                             partition_by=["play_date"])
+                             partition_by=["play_date"], order_by=["ts"])
     return stored.select(*star.FACT_COLUMNS)
 
 
@@ -110,8 +110,8 @@ def build_tables_from(spark: SparkSession, listens: DataFrame, songs: DataFrame,
         places=star.location_places(listens, states),
         calendar_start=lo, calendar_end=hi)
     fact = star.fact_streams(star.resolve_plays(listens, dims)).withColumn("play_date", F.to_date("ts"))
-    tables["fact_streams"] = overwrite_table(fact, f"{target}/fact_streams",
-                                             partition_by=["play_date"]).select(*star.FACT_COLUMNS)
+    tables["fact_streams"] = overwrite_table(fact, f"{target}/fact_streams", partition_by=["play_date"],
+                                             order_by=["ts"]).select(*star.FACT_COLUMNS)
     wide = star.wide_from_tables(tables["fact_streams"], tables["dim_users"], tables["dim_artists"],
                                  tables["dim_songs"], tables["dim_datetime"], tables["dim_location"])
     wide.createOrReplaceTempView("wide_streams")

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from playmart.functions import time_parts
 from playmart.schemas import TIME_PARTS, TOPICS, event_columns, staging_schema
+from playmart.sources.storage import clustered_by
 
 STAGING_PARTITIONS = ("year", "month", "day")
 
@@ -104,7 +105,7 @@ def stage_range(spark: SparkSession, lake: DataFrame, database: str, topic: str,
         return
     rows = staged_rows(lake_day(lake, a, days=n), topic)
     view = f"_stage_{topic}_{uuid.uuid4().hex[:8]}"
-    rows.createOrReplaceTempView(view)
+    clustered_by(rows, STAGING_PARTITIONS, ["ts"]).createOrReplaceTempView(view)
     # Partition columns come last in a partitioned table, and INSERT matches by position.
     data_cols = [c for c in staging_schema(topic).fieldNames() if c not in STAGING_PARTITIONS]
     cols = ", ".join(f"`{c}`" for c in data_cols + list(STAGING_PARTITIONS))

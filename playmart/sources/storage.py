@@ -12,9 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def clustered_by(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
+    """Range-partition rows by the partition columns (then ``order_by``) before a partitioned write.
+
+    Each task then holds a contiguous slice of partition values, so it writes
+    about one file instead of one per partition value it happens to hold,
+    and sampling-based range bounds keep a large partition value from
+    landing whole in one task.
+    """
+    return df.repartitionByRange(*partition_by, *order_by)
+
+
+def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                    order_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored rows."""
     spark = df.sparkSession
+    if partition_by:
+        df = clustered_by(df, partition_by, order_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
