@@ -95,3 +95,8 @@ def user_level_as_of(spark: SparkSession, root: str, as_of: str = "2024-03-01")
 def lake_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """A handful of plays, to inspect the table's schema and contents."""
     return _t(spark, root, "listen_events").limit(n)
+
+
+def ad_exposure_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily ad load by subscription level."""
+    return reports.ad_exposure_daily(_t(spark, root, "page_view_events"))

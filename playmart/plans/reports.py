@@ -215,3 +215,23 @@ def user_level_as_of(users: DataFrame, as_of) -> DataFrame:
     return (users.where((F.col("row_activation_date") <= day) & (day < F.col("row_expiration_date")))
             .select("user_id", "level", "first_name", "last_name", "gender",
                     F.col("row_activation_date").alias("since")))
+
+
+AD_PAGE = "Roll Advert"
+
+
+def ad_exposure_daily(page_views: DataFrame) -> DataFrame:
+    """Per UTC date and subscription level: ads shown, listeners who saw one, plays, ads per play.
+
+    The ad load on free listeners, against paying ones, is what upgrades are
+    sold on. Rows with a NULL user or level are left out.
+    """
+    rows = page_views.where(F.col("user_id").isNotNull() & F.col("level").isNotNull())
+    per_user = (rows.groupBy(F.to_date("ts").alias("view_date"), "level", "user_id")
+                .agg(F.count(F.when(F.col("page") == AD_PAGE, 1)).alias("ads"),
+                     F.count(F.when(F.col("page") == "NextSong", 1)).alias("plays")))
+    return (per_user.groupBy("view_date", "level")
+            .agg(F.sum("ads").cast("long").alias("ads"),
+                 F.count(F.when(F.col("ads") > 0, 1)).alias("users_with_ads"),
+                 F.sum("plays").cast("long").alias("plays"))
+            .withColumn("ads_per_play", F.when(F.col("plays") > 0, F.col("ads") / F.col("plays"))))

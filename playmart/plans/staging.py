@@ -152,4 +152,30 @@ def export_day_to_warehouse(spark: SparkSession, database: str, topic: str, day,
     rows = staged_day(spark, database, topic, day).coalesce(num_partitions)
     (rows.write.mode("append")
      .option("batchsize", batch_size)
+     .option("createTableColumnTypes", warehouse_column_types(topic))
      .jdbc(url, f"{target_schema}.{topic}", properties=properties))
+
+
+# Warehouse column types for text and timestamps when the export creates a table.
+_WAREHOUSE_TEXT = "VARCHAR(255)"
+
+
+def warehouse_column_types(topic: str) -> str:
+    """Column types used if the warehouse table does not exist yet: bounded text, plain timestamps."""
+    types = []
+    for f in staging_schema(topic).fields:
+        if isinstance(f.dataType, T.StringType):
+            types.append(f"{f.name} {_WAREHOUSE_TEXT}")
+        elif isinstance(f.dataType, T.TimestampType):
+            types.append(f"{f.name} TIMESTAMP")
+    return ", ".join(types)
+
+
+def read_warehouse_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                         partition_column: str | None = None, lower: int | None = None,
+                         upper: int | None = None, num_partitions: int = 8) -> DataFrame:
+    """Read a warehouse table over JDBC, split into ranges of ``partition_column`` when given."""
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                               numPartitions=num_partitions, properties=properties)
+    return spark.read.jdbc(url, table, properties=properties)

@@ -25,6 +25,7 @@ QUERIES = {
     "duplicate_event_report": reports.duplicate_event_report,
     "null_profile": reports.null_profile,
     "user_level_as_of": reports.user_level_as_of,
+    "ad_exposure_daily": reports.ad_exposure_daily,
     "decode_wire_messages": lake.decode_wire_messages,
     "quarantine_malformed_messages": lake.quarantine_malformed_messages,
     "late_arrival_report": lake.late_arrival_report,
