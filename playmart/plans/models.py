@@ -17,6 +17,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.config import checkpoint_root
 from playmart.functions import clean_name
 from playmart.operators.pagerank import pagerank
 from playmart.plans.reports import song_transitions
@@ -103,6 +104,7 @@ def song_recommendations(listens: DataFrame, songs: DataFrame, n: int = 10, rank
     of that size rounded up to a power of four, one scoring pass per tier, so
     the work grows with the plays rather than with the heaviest listener.
     """
+    checkpoint_root(listens.sparkSession)   # lets ALS cut its lineage every few iterations
     matrix = play_matrix(listens, songs)
     catalogue = songs.select("song_id").where(F.col("song_id").isNotNull())
     song_index = StringIndexer(inputCol="song_id", outputCol="item").fit(catalogue)
