@@ -14,7 +14,7 @@ from playmart.config import prepare, work_dir
 from playmart.schemas import AUTH, LISTEN, PAGE_VIEW, TOPICS
 from playmart.sources.storage import overwrite_table
 from playmart.sources.tables import read_table
-from playmart.sources.wire import decode_records, quarantine_reason, stored_records, value_text
+from playmart.sources.wire import decode_records, event_time, quarantine_reason, stored_records, value_text
 from playmart.streaming.ingest import (
     SMOKE_TRIGGER,
     await_side_by_side,
@@ -102,7 +102,8 @@ def quarantine_malformed_messages(spark: SparkSession, root: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per topic and event day: records, those arriving after the day ended, max delay."""
     prepare(spark)
-    decoded = decode_records(read_table(spark, root, "wire_messages")).where(F.col("ts").isNotNull())
+    decoded = event_time(read_table(spark, root, "wire_messages").select("topic", "msg_ts", "value")) \
+        .where(F.col("ts").isNotNull())
     return (decoded.groupBy("topic", F.to_date("ts").alias("event_date"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count(F.when(F.to_date("msg_ts") > F.to_date("ts"), 1)).alias("late_records"),

@@ -180,3 +180,15 @@ def quarantine_reason(records: DataFrame) -> DataFrame:
         "reason",
         F.when(~F.col("_obj"), F.lit("not_json"))
         .when(epoch_millis_to_ts(ts).isNull(), F.lit("no_ts")))
+
+
+def event_time(records: DataFrame) -> DataFrame:
+    """Each record with ``ts``: its value's epoch-millisecond event time, whatever the topic.
+
+    NULL when the value is not a JSON object or its ``ts`` is missing, null
+    or not a 64-bit integer.
+    """
+    ts_only = T.StructType([T.StructField("ts", T.LongType())])
+    text = value_text("value")
+    parsed = F.when(is_json_object(text), F.from_json(text, ts_only).getField("ts"))
+    return records.withColumn("ts", epoch_millis_to_ts(parsed))
