@@ -108,21 +108,29 @@ def auth_failure_alerts_result(spark: SparkSession, out: str, threshold: int = 3
 # ---------------------------------------------------------------- sessions
 
 def start_session_windows(listens: DataFrame, out: str, checkpoint: str, gap: str = "30 minutes",
-                          available_now: bool = False, trigger: str = "1 minute") -> StreamingQuery:
+                          lateness: str | None = None, available_now: bool = False,
+                          trigger: str = "1 minute") -> StreamingQuery:
     """Each user's activity sessions: plays separated by less than ``gap``.
 
-    Sessions can merge when a late play bridges two of them, so the result
-    is republished whole after each micro-batch (complete mode).
+    Without a lateness bound, sessions can merge whenever a late play bridges
+    two of them, so the result is republished whole after each micro-batch
+    (complete mode). With a bound, a session is emitted once, when the
+    watermark closes it, and state holds only open sessions (append mode).
     """
     rows = listens.where(F.col("user_id").isNotNull())
+    if lateness:
+        rows = rows.withWatermark("ts", lateness)
     sessions = (rows.groupBy("user_id", F.session_window("ts", gap).alias("s"))
                 .agg(F.count(F.lit(1)).alias("plays"))
                 .select("user_id", F.col("s.start").alias("session_start"),
                         F.col("s.end").alias("session_end"), "plays"))
+    if lateness:
+        return _start(sessions, "append", changelog_writer(out), checkpoint, available_now, trigger)
     return _start(sessions, "complete", snapshot_writer(out), checkpoint, available_now, trigger)
 
 
 def session_windows_result(spark: SparkSession, out: str) -> DataFrame:
+    """Current sessions from either output mode (a snapshot, or closed sessions by batch)."""
     return spark.read.parquet(out).select("user_id", "session_start", "session_end", "plays")
 
 
