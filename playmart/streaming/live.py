@@ -31,6 +31,22 @@ from playmart.streaming.sinks import (
 )
 
 
+def _schema(ddl: str) -> str:
+    """Result schema plus the changelog's batch column, so empty results read back typed."""
+    return ddl + ", batch_id bigint"
+
+
+WINDOW_COUNTS = _schema("window_start timestamp, window_end timestamp, plays bigint")
+SLIDING_COUNTS = _schema("window_start timestamp, window_end timestamp, user_id bigint, plays bigint")
+FAILURE_COUNTS = _schema("user_id bigint, window_start timestamp, window_end timestamp, failures bigint")
+SESSIONS = _schema("user_id bigint, session_start timestamp, session_end timestamp, plays bigint")
+PAYLOADS = _schema("topic string, payload_hash string, value binary, topic_partition int, "
+                   "topic_offset bigint, msg_ts timestamp, copies bigint")
+SONG_COUNTS = _schema("artist string, song string, plays bigint")
+LEVEL_CHANGES = _schema("user_id bigint, change_ts timestamp, from_level string, to_level string, "
+                        "final boolean, seq bigint")
+
+
 def _start(df: DataFrame, mode: str, writer, checkpoint: str, available_now: bool,
            trigger: str) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(writer)
@@ -61,7 +77,8 @@ def start_plays_per_window(records: DataFrame, out: str, checkpoint: str, size:
 
 
 def plays_per_window_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest(read_changelog(spark, out), ["window_start"]).select("window_start", "window_end", "plays")
+    return latest(read_changelog(spark, out, WINDOW_COUNTS), ["window_start"]).select(
+        "window_start", "window_end", "plays")
 
 
 def start_active_users_sliding(listens: DataFrame, out: str, checkpoint: str, size: str = "1 hour",
@@ -81,7 +98,7 @@ def start_active_users_sliding(listens: DataFrame, out: str, checkpoint: str, si
 
 
 def active_users_sliding_result(spark: SparkSession, out: str) -> DataFrame:
-    current = latest(read_changelog(spark, out), ["window_start", "window_end", "user_id"])
+    current = latest(read_changelog(spark, out, SLIDING_COUNTS), ["window_start", "window_end", "user_id"])
     return current.groupBy("window_start", "window_end").agg(
         F.count("user_id").alias("users"), F.sum("plays").cast("long").alias("plays"))
 
@@ -100,7 +117,7 @@ def start_auth_failure_counts(auth: DataFrame, out: str, checkpoint: str, size:
 
 
 def auth_failure_alerts_result(spark: SparkSession, out: str, threshold: int = 3) -> DataFrame:
-    current = latest(read_changelog(spark, out), ["user_id", "window_start"])
+    current = latest(read_changelog(spark, out, FAILURE_COUNTS), ["user_id", "window_start"])
     return current.where(F.col("failures") >= threshold).select("user_id", "window_start", "window_end",
                                                                 "failures")
 
@@ -131,7 +148,7 @@ def start_session_windows(listens: DataFrame, out: str, checkpoint: str, gap: st
 
 def session_windows_result(spark: SparkSession, out: str) -> DataFrame:
     """Current sessions from either output mode (a snapshot, or closed sessions by batch)."""
-    return spark.read.parquet(out).select("user_id", "session_start", "session_end", "plays")
+    return read_changelog(spark, out, SESSIONS).select("user_id", "session_start", "session_end", "plays")
 
 
 # ---------------------------------------------------------------- deduplication and counts
@@ -164,7 +181,7 @@ def start_payload_copies(records: DataFrame, out: str, checkpoint: str, availabl
 
 
 def payload_copies_result(spark: SparkSession, out: str) -> DataFrame:
-    current = latest(read_changelog(spark, out), ["topic", "payload_hash", "value"])
+    current = latest(read_changelog(spark, out, PAYLOADS), ["topic", "payload_hash", "value"])
     return current.select("topic", "topic_partition", "topic_offset", "msg_ts",
                           value_text("value").alias("value_text"), "copies")
 
@@ -178,7 +195,7 @@ def start_running_song_counts(records: DataFrame, out: str, checkpoint: str, ava
 
 
 def running_song_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("artist", "song", "plays")
+    return read_changelog(spark, out, SONG_COUNTS).select("artist", "song", "plays")
 
 
 def start_enrich_listens(records: DataFrame, songs: DataFrame, out: str, checkpoint: str,
@@ -283,7 +300,7 @@ def start_level_changes(listens: DataFrame, out: str, checkpoint: str, lateness:
 
 def level_changes_result(spark: SparkSession, out: str) -> DataFrame:
     """Final changes plus each user's latest provisional list."""
-    log = read_changelog(spark, out)
+    log = read_changelog(spark, out, LEVEL_CHANGES)
     finals = log.where(F.col("final"))
     provisional = log.where(~F.col("final"))
     newest = provisional.withColumn("_max", F.max("seq").over(Window.partitionBy("user_id")))

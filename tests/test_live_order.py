@@ -38,3 +38,29 @@ def test_late_play_moves_a_provisional_change(spark, tmp_path):
         (2, naive(at(2, 11)), "paid", "free"),
         (2, naive(at(2, 11)), "free", "paid"),
     ])
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_bounded_modes_agree_with_exact_ones(spark, sf001, tmp_path):
+    from playmart.jobs.lake import replay_records
+    from playmart.sources.tables import table_stream
+
+    listens = table_stream(spark, sf001, "listen_events")
+    exact, bounded = str(tmp_path / "exact"), str(tmp_path / "bounded")
+    live.start_session_windows(listens, exact, exact + "_cp", available_now=True).awaitTermination()
+    live.start_session_windows(listens, bounded, bounded + "_cp", lateness="30 days",
+                               available_now=True).awaitTermination()
+    # With a bound, only sessions the watermark has closed are out; every one of them is exact.
+    closed = _rows(live.session_windows_result(spark, bounded))
+    assert set(closed) <= set(_rows(live.session_windows_result(spark, exact)))
+
+    records = replay_records(spark, sf001)
+    first, cp = str(tmp_path / "first"), str(tmp_path / "first_cp")
+    live.start_first_deliveries(records, first, cp, lateness="30 days", available_now=True).awaitTermination()
+    firsts = spark.read.parquet(first)
+    distinct = records.sparkSession.read.parquet(f"{sf001}/wire_messages.parquet") \
+        .where("value IS NOT NULL").select("topic", "value").distinct().count()
+    assert firsts.count() == distinct == firsts.select("topic", "value").distinct().count()
