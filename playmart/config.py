@@ -22,6 +22,15 @@ SESSION_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Streaming state (windows, sessions, deduplication, per-user level history) lives in
+# RocksDB on local disk with changelog checkpoints, instead of on the JVM heap.
+# Set before the first streaming query of a session starts.
+STREAMING_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "playmart",
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -29,7 +38,8 @@ def build_session(master: str | None = None, app_name: str = "playmart",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_SETTINGS, "spark.ui.enabled": "false", **(extra or {})}.items():
+    settings = {**SESSION_SETTINGS, **STREAMING_SETTINGS, "spark.ui.enabled": "false", **(extra or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     prepare(spark)
