@@ -1,11 +1,16 @@
 """PageRank over a weighted edge list, as iterated DataFrame joins.
 
-Each iteration joins the current ranks to the edges and sums what flows into
-each node; the rank held by nodes without out-edges is one scalar aggregate,
-spread evenly. Each iteration's ranks are checkpointed into the session's
-checkpoint folder: every step reads the previous ranks twice, so without a
-cut the plan would double in size per iteration, and a lost executor
-recomputes at most one iteration.
+With uniform teleportation, and nodes without out-edges spreading their rank
+uniformly, the PageRank vector is the solution y of y = d * M y + (1 - d) / n
+(rank flowing only along real edges), scaled to sum to 1. Iterating that
+system needs no global sum per step, only one join and one aggregation; a
+single normalisation follows at the end.
+
+Every node also gets a zero-share edge to itself, so one join of the ranks
+to the edges followed by one aggregation yields every node's new rank and
+carries its previous rank along; each step reads the previous ranks once,
+the plan grows by one join per step, and the ranks are checkpointed into the
+session's checkpoint folder every few steps, where convergence is checked.
 """
 
 from __future__ import annotations
@@ -17,14 +22,13 @@ from playmart.config import checkpoint_root
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
-             max_iterations: int = 1000) -> DataFrame:
+             check_every: int = 5, max_iterations: int = 1000) -> DataFrame:
     """Ranks of ``nodes`` (column ``node``) over ``edges`` (``src``, ``dst``, ``weight``).
 
     A node passes its rank along its out-edges in proportion to weight; a
     node without out-edges spreads it over all nodes. Ranks sum to 1.
-    Iteration stops once the largest relative change between consecutive
-    iterates is below ``tolerance``; the distance to the fixed point is then
-    below ``tolerance * damping / (1 - damping)`` relative.
+    Every ``check_every`` iterations the largest relative change over those
+    iterations is measured; iteration stops once it is below ``tolerance``.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -34,27 +38,25 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, toleranc
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     links = (edges.join(out_w, "src")
              .select("src", "dst", (F.col("weight") / F.col("_out")).alias("share")).checkpoint())
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    ranks = (nodes.join(has_out, "node", "left")
-             .select("node", F.coalesce("_has_out", F.lit(False)).alias("has_out"),
-                     F.lit(1.0 / n).alias("rank"))
-             .checkpoint())
     base = (1.0 - damping) / n
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
-        flow = (ranks.join(links, ranks["node"] == links["src"])
-                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("_in")))
-        step = (ranks.join(flow, ranks["node"] == flow["dst"], "left")
-                .select("node", "has_out", F.col("rank").alias("_prev"),
-                        (F.lit(base + damping * dangling / n)
-                         + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"))
-                .checkpoint())
-        # One pass gives both the convergence test and the next dangling mass.
-        stats = step.agg(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")).alias("change"),
-                         F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling")
-                         ).first()
-        ranks = step.select("node", "has_out", "rank")
-        dangling = stats["dangling"] or 0.0
-        if stats["change"] is not None and stats["change"] < tolerance:
-            break
-    return ranks.select("node", "rank")
+    # Zero-share self edges: every node receives a row, carrying its previous rank.
+    routes = (links.select("src", "dst", "share", F.lit(False).alias("self"))
+              .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                                        F.lit(0.0).alias("share"), F.lit(True).alias("self")))
+              .checkpoint())
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"), F.lit(1.0 / n).alias("_mark")).checkpoint()
+    for i in range(1, max_iterations + 1):
+        step = (ranks.join(routes, ranks["node"] == routes["src"])
+                .groupBy("dst")
+                .agg(F.sum(F.col("rank") * F.col("share")).alias("_in"),
+                     F.max(F.when(F.col("self"), F.col("_mark"))).alias("_mark")))
+        ranks = step.select(F.col("dst").alias("node"),
+                            (F.lit(base) + F.lit(damping) * F.col("_in")).alias("rank"), "_mark")
+        if i % check_every == 0:
+            ranks = ranks.checkpoint()
+            change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("_mark")) / F.col("rank"))).first()[0]
+            if change is not None and change < tolerance:
+                break
+            ranks = ranks.select("node", "rank", F.col("rank").alias("_mark"))
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
