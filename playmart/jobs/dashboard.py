@@ -74,3 +74,9 @@ def listening_time_per_user(spark: SparkSession, root: str) -> DataFrame:
     """Per-listener plays, seconds, distinct songs, first and last play."""
     prepare(spark)
     return metrics.listening_time_per_user(read_table(spark, root, "listen_events"))
+
+
+def new_listeners_daily(spark: SparkSession, root: str) -> DataFrame:
+    """First-time listeners per day and their plays that day."""
+    prepare(spark)
+    return metrics.new_listeners_daily(read_table(spark, root, "listen_events"))

@@ -152,3 +152,18 @@ def listening_time_per_user(listens: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("duration"), F.lit(0.0)).alias("listened_seconds"),
                  F.count_distinct("artist", "song").alias("distinct_songs"),
                  F.min("ts").alias("first_play"), F.max("ts").alias("last_play")))
+
+
+def new_listeners_daily(listens: DataFrame) -> DataFrame:
+    """Per UTC date: listeners whose first play falls on it, and the plays they made that day.
+
+    Each listener's first day comes from one per-user minimum; the day's
+    plays are then counted per (listener, day) before joining, so only one
+    row per active listener and day is shuffled.
+    """
+    rows = listens.where(F.col("user_id").isNotNull()).select("user_id", F.to_date("ts").alias("play_date"))
+    per_day = rows.groupBy("user_id", "play_date").agg(F.count(F.lit(1)).alias("n"))
+    first = per_day.groupBy("user_id").agg(F.min("play_date").alias("play_date"))
+    return (per_day.join(first, ["user_id", "play_date"])
+            .groupBy("play_date")
+            .agg(F.count(F.lit(1)).alias("new_listeners"), F.sum("n").cast("long").alias("plays")))

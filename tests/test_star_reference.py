@@ -27,6 +27,7 @@ QUERIES = {
     "level_conversions_daily": dashboard.level_conversions_daily,
     "weekly_retention_cohorts": dashboard.weekly_retention_cohorts,
     "listening_time_per_user": dashboard.listening_time_per_user,
+    "new_listeners_daily": dashboard.new_listeners_daily,
 }
 
 
