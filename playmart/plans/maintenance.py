@@ -57,10 +57,5 @@ def _partition_bytes(spark: SparkSession, table: str, spec: dict) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
-def partition_files(spark: SparkSession, table: str, spec: dict) -> list[str]:
-    where = " AND ".join(f"`{k}` = {_literal(v)}" for k, v in spec.items())
-    return spark.table(table).where(where).inputFiles()
-
-
 def _literal(v) -> str:
     return f"'{v}'" if isinstance(v, str) else str(v)

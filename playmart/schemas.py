@@ -87,11 +87,6 @@ def json_schema(topic: str) -> T.StructType:
     return T.StructType([T.StructField(wire, dtype, True) for wire, _, dtype in WIRE_FIELDS[topic]])
 
 
-STATE_CODES_SCHEMA = T.StructType([
-    T.StructField("state_code", T.StringType(), True),
-    T.StructField("state_name", T.StringType(), True),
-])
-
 # Catalogue columns the star schema reads, with their types.
 SONG_COLUMNS = [
     ("song_id", T.StringType()),

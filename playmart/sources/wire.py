@@ -15,9 +15,6 @@ from pyspark.sql import types as T
 from playmart.functions import time_parts
 from playmart.schemas import CORRUPT_COLUMN, LISTEN, PAGE_VIEW, TIME_PARTS, WIRE_FIELDS, json_schema
 
-# Broker record columns, named the same for the Kafka source and stored records.
-RECORD_COLUMNS = ["topic", "topic_partition", "topic_offset", "msg_ts", "msg_key", "value"]
-
 # Listen producers have also spelled the session field this way.
 LISTEN_SESSION_ALIAS = "sessionid"
 

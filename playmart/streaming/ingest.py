@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.schemas import TOPICS, event_columns, lake_schema
+from playmart.schemas import TOPICS, lake_schema
 from playmart.sources.wire import decode_topic
 
 INGEST_TRIGGER = "2 minutes"
@@ -63,7 +63,7 @@ def start_all_topics(records: DataFrame, lake_root: str, checkpoint_root: str,
 
 
 def await_side_by_side(spark: SparkSession, queries: dict[str, StreamingQuery],
-                       backlog_only: bool = False) -> None:
+                       backlog_only: bool = False, poll_seconds: int = 10) -> None:
     """Block until the queries end; when one ends, stop all of them.
 
     Under an available-now trigger (``backlog_only``) a query that has drained
@@ -73,13 +73,15 @@ def await_side_by_side(spark: SparkSession, queries: dict[str, StreamingQuery],
     remaining = dict(queries)
     try:
         while remaining:
-            spark.streams.awaitAnyTermination()
             finished = [t for t, q in remaining.items() if not q.isActive]
             for t in finished:
                 q = remaining.pop(t)
                 if q.exception() is not None or not backlog_only:
                     raise _Ended(t, q.exception())
-            spark.streams.resetTerminated()
+            if remaining and not finished:
+                # A bounded wait: an end that races with the reset is seen on the next pass.
+                spark.streams.awaitAnyTermination(poll_seconds)
+                spark.streams.resetTerminated()
     except _Ended as ended:
         for q in remaining.values():
             q.stop()
@@ -97,8 +99,3 @@ def read_lake(spark: SparkSession, lake_path: str, topic: str) -> DataFrame:
     """Batch read of a lake folder: only files the stream committed, in lake column order."""
     schema = lake_schema(topic)
     return spark.read.schema(schema).parquet(lake_path).select(*[f.name for f in schema.fields])
-
-
-def read_lake_events(spark: SparkSession, lake_path: str, topic: str) -> DataFrame:
-    """The lake's typed event columns, without time parts or corrupt text."""
-    return read_lake(spark, lake_path, topic).select(*event_columns(topic))
