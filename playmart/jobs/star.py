@@ -7,12 +7,15 @@ the invariants and exposes the reporting view.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.config import prepare, work_dir
 from playmart.plans import checks, star
+from playmart.plans.incremental import create_fact_table, load_fact_day
 from playmart.sources.storage import overwrite_table
 from playmart.sources.tables import read_table
 
@@ -154,9 +157,6 @@ def star_schema_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_streams_incremental_day(spark: SparkSession, root: str, day: str = "2024-03-01") -> DataFrame:
     """Load one day of plays into a partitioned fact table without rebuilding it."""
-    import uuid
-
-    from playmart.plans.incremental import create_fact_table, load_fact_day
     listens, songs, states = _inputs(spark, root)
     location = work_dir(spark, "fact_by_day")
     table = f"fact_streams_{uuid.uuid4().hex[:12]}"

@@ -9,12 +9,22 @@ merged tuple are skipped, which makes a repeated merge change nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import OPEN_END, surrogate_key
 from playmart.operators.history import type2_history
-from playmart.plans.star import FLAT_USER_IDS, USER_ATTRIBUTES
+from playmart.plans.star import (
+    FLAT_USER_IDS,
+    USER_ATTRIBUTES,
+    dim_users,
+    fact_streams,
+    resolve_plays,
+    star_inputs,
+)
 
 FLAT_TIEBREAK = ["level", "last_name", "first_name", "gender"]
 
@@ -113,7 +123,6 @@ def merge_users(dim: DataFrame, state: DataFrame, batch: DataFrame,
 
 def create_user_tables(spark, database: str, location: str, listens: DataFrame) -> None:
     """Build the user dimension and its merge state as catalog tables ``dim_users`` and ``dim_users_state``."""
-    from playmart.plans.star import dim_users
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database} LOCATION '{location}'")
     for name, df in (("dim_users", dim_users(listens)), ("dim_users_state", history_state(listens))):
         path = f"{location}/{name}/v0"
@@ -152,10 +161,6 @@ def create_fact_table(spark, table: str, location: str) -> None:
 def load_fact_day(spark, table: str, listens: DataFrame, songs: DataFrame, state_codes: DataFrame, day) -> DataFrame:
     """Replace day ``day`` of the fact table, resolving its plays against dimensions
     built from every play before the end of that day."""
-    import datetime as dt
-    import uuid
-
-    from playmart.plans.star import fact_streams, resolve_plays, star_inputs
     d = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
     start = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)
