@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from playmart.config import checkpoint_root
 from playmart.functions import clean_name
 from playmart.operators.joins import broadcast_if_bounded
 from playmart.plans.star import song_lookup
@@ -202,12 +203,15 @@ def start_enrich_listens(records: DataFrame, songs: DataFrame, out: str, checkpo
                          available_now: bool = False, trigger: str = "1 minute") -> StreamingQuery:
     """Attach the catalogue's song id, year and tempo to each live listen record.
 
-    The catalogue is a static table joined to every micro-batch; it is
-    broadcast only when a count shows it small.
+    The catalogue is a static table joined to every micro-batch. Its lookup
+    (lowest song id per cleaned artist and title) is computed once and
+    checkpointed into the session's checkpoint folder rather than
+    re-aggregated per batch, and broadcast only when its size allows.
     """
+    checkpoint_root(songs.sparkSession)
     lookup = broadcast_if_bounded(song_lookup(songs).select(
         F.col("artist_name").alias("_artist"), F.col("title").alias("_title"), "song_id",
-        F.col("year").alias("_song_year"), F.col("tempo").alias("_song_tempo")))
+        F.col("year").alias("_song_year"), F.col("tempo").alias("_song_tempo")).checkpoint())
     plays = decoded_listens(records, keep=("topic_partition", "topic_offset")).select(
         "topic_partition", "topic_offset", "ts", "user_id", "artist", "song")
     joined = plays.join(lookup, (clean_name(plays["artist"]) == lookup["_artist"])
