@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
@@ -144,8 +144,8 @@ def song_recommendations(listens: DataFrame, songs: DataFrame, n: int = 10, rank
     unplayed = found.join(played, ["user", "item"], "left_anti")
     ranked = unplayed.withColumn("position", F.row_number().over(
         Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))))
-    to_song = IndexToString(inputCol="item", outputCol="song_id", labels=song_index.labels)
-    top = to_song.transform(ranked.where(F.col("position") <= n))
+    items = song_index.transform(catalogue.distinct()).select("song_id", F.col("item").cast("int"))
+    top = ranked.where(F.col("position") <= n).join(items, "item")
     return (top.join(ids, "user")
             .select("user_id", F.col("position").cast("int"), "song_id", F.col("score").cast("double")))
 
