@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame
 
 
 def clustered_by(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
-    """Range-partition rows by the partition columns (then ``order_by``) before a partitioned write.
-
-    Each task then holds a contiguous slice of partition values, so it writes
-    about one file instead of one per partition value it happens to hold,
-    and sampling-based range bounds keep a large partition value from
-    landing whole in one task.
+    """Group rows by the partition columns before a partitioned write.
+
+    The rebalance hint shuffles once by the partition columns and lets
+    adaptive execution split a large partition value across several tasks
+    and merge small ones, so each task writes a few files of a reasonable
+    size. Unlike range partitioning, it needs no sampling pass over the
+    input, which would evaluate the whole upstream plan a second time.
+    ``order_by`` then sorts rows within each task.
     """
-    return df.repartitionByRange(*partition_by, *order_by)
+    out = df.hint("rebalance", *partition_by)
+    return out.sortWithinPartitions(*partition_by, *order_by) if order_by else out
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
