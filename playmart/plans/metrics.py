@@ -130,8 +130,9 @@ def weekly_retention_cohorts(listens: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("active_users")))
     sizes = active.where(F.col("week_offset") == 0).select(
         "cohort_week", F.col("active_users").alias("cohort_size"))
-    # One scalar: the last week holding any play bounds every cohort's offsets.
-    last_week = weeks.agg(F.max("week")).first()[0]
+    # One scalar from a plain scan: the last week holding any play bounds every cohort's offsets.
+    last_week = (listens.where(F.col("user_id").isNotNull())
+                 .agg(F.max(F.to_date(F.date_trunc("week", "ts")))).first()[0])
     if last_week is None:
         last_week = "1970-01-05"
     grid = sizes.select(

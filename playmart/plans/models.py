@@ -28,12 +28,16 @@ from playmart.plans.star import song_lookup
 
 def artist_transition_rank(listens: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of artists over session-to-session song transitions, taken at artist level."""
-    t = song_transitions(listens)
-    nodes = (t.select(F.col("from_artist").alias("node"))
-             .unionByName(t.select(F.col("to_artist").alias("node"))).distinct())
-    edges = (t.where(F.col("from_artist") != F.col("to_artist"))
+    # Artist-level transitions, self ones included, computed once and checkpointed:
+    # the nodes, the edges and every iteration read them.
+    checkpoint_root(listens.sparkSession)
+    pairs = (song_transitions(listens)
              .groupBy(F.col("from_artist").alias("src"), F.col("to_artist").alias("dst"))
-             .agg(F.sum("count").cast("double").alias("weight")))
+             .agg(F.sum("count").cast("double").alias("weight"))
+             .checkpoint())
+    nodes = (pairs.select(F.col("src").alias("node"))
+             .unionByName(pairs.select(F.col("dst").alias("node"))).distinct())
+    edges = pairs.where(F.col("src") != F.col("dst"))
     ranks = pagerank(edges, nodes, damping=damping)
     return ranks.select(F.col("node").alias("artist"), "rank")
 
