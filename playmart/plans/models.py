@@ -117,12 +117,12 @@ def song_recommendations(listens: DataFrame, songs: DataFrame, n: int = 10, rank
     if bounds[0] is None:
         return listens.sparkSession.createDataFrame([], "user_id long, position int, song_id string, score double")
     if -(2 ** 31) <= bounds[0] and bounds[1] < 2 ** 31:
-        ids = users.select("user_id", F.col("user_id").cast("int").alias("user"))
+        ids = users.select("user_id", F.col("user_id").cast("int").alias("user")).persist()
     else:
         indexer = StringIndexer(inputCol="_uid", outputCol="_u").fit(
             users.select(F.col("user_id").cast("string").alias("_uid")))
         ids = indexer.transform(users.withColumn("_uid", F.col("user_id").cast("string"))) \
-            .select("user_id", F.col("_u").cast("int").alias("user"))
+            .select("user_id", F.col("_u").cast("int").alias("user")).persist()
     # Read by training, by the played-song filter and by every tier: kept once.
     ratings = (song_index.transform(matrix).join(ids, "user_id")
                .select("user", F.col("item").cast("int"), F.col("plays").cast("float"))).persist()

@@ -115,7 +115,8 @@ def churn_points(page_views: DataFrame) -> DataFrame:
 
 def churned_users(page_views: DataFrame, listens: DataFrame) -> DataFrame:
     """Users who cancelled, when, at which level, and their activity before it."""
-    churn = churn_points(page_views)
+    # Small (one row per cancelling user) and read three times: computed once.
+    churn = churn_points(page_views).cache()
     plays = (listens.select("user_id", F.col("ts").alias("_ts")).join(churn, "user_id")
              .where(F.col("_ts") < F.col("churn_ts")).groupBy("user_id")
              .agg(F.count(F.lit(1)).alias("plays_before")))
