@@ -32,7 +32,15 @@ def kafka_records(spark: SparkSession, bootstrap_servers: str, topics: str | lis
               .option("failOnDataLoss", "false"))
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load().select(
+    try:
+        stream = reader.load()
+    except Exception as err:
+        if "kafka" in str(err).lower() and "data source" in str(err).lower():
+            raise RuntimeError("the Kafka source needs the spark-sql-kafka connector on the classpath "
+                               "(for example --packages org.apache.spark:spark-sql-kafka-0-10_2.13:<spark version>)"
+                               ) from err
+        raise
+    return stream.select(
         "topic", F.col("partition").alias("topic_partition"), F.col("offset").alias("topic_offset"),
         F.col("timestamp").alias("msg_ts"), F.col("key").alias("msg_key"), "value")
 

@@ -27,3 +27,21 @@ def test_command_line_runs_a_job(tmp_path, sf001):
     assert done.returncode == 0, done.stderr[-2000:]
     lines = "".join(p.read_text() for p in out.glob("*.csv")).splitlines()
     assert lines[0] == "position,artist_name,song_name,plays" and len(lines) == 11
+
+
+def test_kafka_source_explains_a_missing_connector(spark):
+    import pytest
+
+    from playmart.sources.wire import kafka_records
+    try:
+        kafka_records(spark, "localhost:9", "listen_events")
+    except RuntimeError as err:
+        assert "spark-sql-kafka" in str(err)
+    else:
+        pytest.skip("the Kafka connector is on the classpath")
+
+
+def test_warehouse_column_types_cover_text_and_time():
+    from playmart.plans.staging import warehouse_column_types
+    types = warehouse_column_types("auth_events")
+    assert "ts TIMESTAMP" in types and "level VARCHAR(255)" in types and "success" not in types
