@@ -110,7 +110,7 @@ def build_tables_from(spark: SparkSession, listens: DataFrame, songs: DataFrame,
         users=tables["dim_users"],
         artists=star.artist_groups(songs),
         songs=star.song_lookup(songs),
-        places=star.location_places(listens, states),
+        places=star.places_of(tables["dim_location"]),
         calendar_start=lo, calendar_end=hi)
     fact = star.fact_streams(star.resolve_plays(listens, dims)).withColumn("play_date", F.to_date("ts"))
     tables["fact_streams"] = overwrite_table(fact, f"{target}/fact_streams", partition_by=["play_date"],

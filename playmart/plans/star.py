@@ -160,13 +160,23 @@ def _location_key() -> Column:
                          "city", "state_name")
 
 
-def dim_location(listens: DataFrame, state_codes: DataFrame) -> DataFrame:
-    rows = location_places(listens, state_codes)
-    unknown = _typed_row(listens.sparkSession, {
+def _unknown_location(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    return _typed_row(spark, {
         "location_key": None, "city": UNKNOWN_TEXT, "state_code": UNKNOWN_TEXT,
         "state_name": UNKNOWN_TEXT, "latitude": 0.0, "longitude": 0.0,
-    }, rows.schema).withColumn("location_key", _location_key())
-    return rows.unionByName(unknown)
+    }, schema).withColumn("location_key", _location_key())
+
+
+def dim_location(listens: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Location dimension: ``location_places`` plus the unknown member."""
+    rows = location_places(listens, state_codes)
+    return rows.unionByName(_unknown_location(listens.sparkSession, rows.schema))
+
+
+def places_of(stored_dim_location: DataFrame) -> DataFrame:
+    """The listening places of a stored location dimension: one copy of the unknown member removed."""
+    unknown = _unknown_location(stored_dim_location.sparkSession, stored_dim_location.schema)
+    return stored_dim_location.exceptAll(unknown.select(*stored_dim_location.columns))
 
 
 # ---------------------------------------------------------------- calendar
