@@ -9,12 +9,18 @@ beyond k counters per partition, however skewed the items are.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# Functions of this module run inside Python workers; ship their code with each task so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:

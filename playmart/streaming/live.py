@@ -9,6 +9,7 @@ arriving late; with a bound, Spark's watermark evicts old state.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark import cloudpickle
 
 from playmart.config import checkpoint_root
 from playmart.functions import clean_name
@@ -31,6 +33,10 @@ from playmart.streaming.sinks import (
     snapshot_writer,
 )
 
+# Functions of this module run inside Python workers; ship their code with each task so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _schema(ddl: str) -> str:
     """Result schema plus the changelog's batch column, so empty results read back typed."""
