@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.config import work_dir
@@ -15,6 +15,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Numbers that ids are reduced to before they are sent to every task, so that this table is never larger.
+SLOTS = 2 ** 20
+
+
+def _slot(column: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(SLOTS)).cast("int")
+
+
+def with_ids(df: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """The rows of ``df`` whose id is in the one-column table ``ids``.
+
+    Most other rows go before the join by a bounded table of hashed ids, so wide rows
+    are not shuffled for a few matches.
+    """
+    slots = F.broadcast(ids.select(_slot(column).alias("_slot")).distinct())  # at most SLOTS numbers
+    return df.join(slots, _slot(column) == slots["_slot"], "left_semi").join(ids, column, "left_semi")
+
+
+def without_ids(df: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """The rows of ``df`` whose id is null or not in ``ids``; only rows near a match by hash are shuffled."""
+    slots = F.broadcast(ids.select(_slot(column).alias("_slot")).distinct())
+    clear = df.join(slots, _slot(column) == slots["_slot"], "left_anti")
+    return clear.union(df.join(slots, _slot(column) == slots["_slot"], "left_semi").join(ids, column, "left_anti").select(df.columns))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For links (a long, b long), each linked node and the smallest node of its component.
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.config import prepare
-from playmart.llm import decontamination, near_duplicates, packing, personal_data, toxicity
+from playmart.llm import (chat, decontamination, licenses, near_duplicates, packing, personal_data, quality, toxicity,
+                          vector_search, web_archive)
 from playmart.llm.components import stored
 from playmart.sources.tables import read_table
 
@@ -67,3 +68,38 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = toxicity.score_documents(docs, toxicity_lexicon(docs, read_table(spark, root, "labels")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "hits")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licences named in every document: counts and places of the fixed phrases, and all labels found."""
+    prepare(spark)
+    found = licenses.find_licenses(read_table(spark, root, "documents"))
+    starts = F.col("phrase_starts")
+    return found.select("doc_id", "n_words", F.size(starts).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), F.array_join("phrase_labels", ",").alias("base_labels"),
+                        F.array_join("labels", ",").alias("labels"), "score")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as read back from its archive, in order of URL and time."""
+    prepare(spark)
+    found = web_archive.archived_pages(read_table(spark, root, "pages"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches among all vectors for every hundredth vector."""
+    prepare(spark)
+    vectors = read_table(spark, root, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score, and whether to keep it."""
+    prepare(spark)
+    return quality.score_quality(read_table(spark, root, "documents"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Conversations formatted for training and read back: turn and loss digests per conversation."""
+    return chat.summaries(chat.format_conversations(conversations))

@@ -26,7 +26,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.components import connected_components, stored
+from playmart.llm.components import connected_components, stored, with_ids, without_ids
 from playmart.llm.words import hashed_words, map_batches, shuffle_bits, text_batches, word_slices
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -249,7 +249,7 @@ def _checked(pairs: DataFrame, docs: DataFrame, similarity: float, repeats: bool
 
         return work
 
-    sets = stored(map_batches(texts.join(involved, "doc_id"), start, "doc_id long, elements array<int>"), "element-sets")
+    sets = stored(map_batches(with_ids(texts, involved), start, "doc_id long, elements array<int>"), "element-sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("ea")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("eb")), "b")
             .select("a", "b", F.size(F.array_intersect("ea", "eb")).alias("common"), (F.size("ea") + F.size("eb")).alias("total")))
@@ -285,6 +285,5 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, repe
 
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents that are the first of their class, with all their columns; rows without a doc_id stay."""
-    keep = stored(near_duplicate_classes(docs, similarity).where("doc_id = class_id").select("doc_id").distinct(), "kept")
-    known = docs.join(keep, "doc_id", "left_semi")
-    return known.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    spare = near_duplicate_classes(docs, similarity).where("doc_id <> class_id").select("doc_id").distinct()
+    return without_ids(docs, stored(spare, "spare-documents"))
