@@ -48,14 +48,24 @@ def stage_daily_auth_events(spark: SparkSession, root: str, day: str = "2024-03-
 
 def daily_load_all_topics(spark: SparkSession, root: str, day: str = "2024-03-01",
                           database: str | None = None) -> DataFrame:
-    """Create staging if absent, load day ``day`` of all three topics, report rows per topic."""
+    """Create staging if absent, load day ``day`` of all three topics, report rows per topic.
+
+    A topic that fails doesn't keep the others from loading; its error is raised after them.
+    """
     database = database or new_staging(spark)
     staging.create_staging_tables(spark, database, work_dir(spark, "staging"))
-    out = None
+    out, errors = None, []
     for topic in TOPICS:
-        rows = stage_daily(spark, root, topic, day, database)
+        try:
+            rows = stage_daily(spark, root, topic, day, database)
+        except Exception as error:
+            error.add_note(f"while loading {topic} of {day}")
+            errors.append(error)
+            continue
         part = rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(topic).alias("topic"), "rows")
         out = part if out is None else out.unionByName(part)
+    if errors:
+        raise errors[0] if len(errors) == 1 else RuntimeError(f"{len(errors)} topics failed: {errors}")
     return out
 
 

@@ -7,6 +7,8 @@ the invariants and exposes the reporting view.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,27 +80,28 @@ def fact_streams(spark: SparkSession, root: str) -> DataFrame:
 
 def wide_streams(spark: SparkSession, root: str) -> DataFrame:
     """Reporting view over the written star-schema tables."""
-    tables = build_tables(spark, root, validate=False)
-    return tables["wide_streams"]
+    calendar = (star.DEFAULT_CALENDAR_START, star.DEFAULT_CALENDAR_END)
+    return build_tables(spark, root, validate=False, calendar=calendar)["wide_streams"]
 
 
 def build_tables(spark: SparkSession, root: str, target: str | None = None,
-                 validate: bool = True) -> dict[str, DataFrame]:
+                 validate: bool = True, calendar: tuple[dt.datetime, dt.datetime] | None = None) -> dict[str, DataFrame]:
     """Rebuild all dimensions and the fact under ``target``; expose ``wide_streams``.
 
-    The calendar spans the data, so no play misses its hour. With
+    The calendar spans the data, so no play misses its hour, unless ``calendar`` gives its bounds. With
     ``validate`` the invariants are checked and a failure raises.
     """
     listens, songs, states = _inputs(spark, root)
-    return build_tables_from(spark, listens, songs, states, target, validate)
+    return build_tables_from(spark, listens, songs, states, target, validate, calendar)
 
 
 def build_tables_from(spark: SparkSession, listens: DataFrame, songs: DataFrame, states: DataFrame,
-                      target: str | None = None, validate: bool = True) -> dict[str, DataFrame]:
+                      target: str | None = None, validate: bool = True,
+                      calendar: tuple[dt.datetime, dt.datetime] | None = None) -> dict[str, DataFrame]:
     """``build_tables`` over given DataFrames (staged plays, catalogue, region codes)."""
     prepare(spark)
     target = target or work_dir(spark, "star")
-    lo, hi = star.calendar_bounds(listens)
+    lo, hi = calendar or star.calendar_bounds(listens)
     tables: dict[str, DataFrame] = {}
     tables["dim_songs"] = overwrite_table(star.dim_songs(songs), f"{target}/dim_songs")
     tables["dim_artists"] = overwrite_table(star.dim_artists(songs), f"{target}/dim_artists")

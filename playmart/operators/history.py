@@ -71,7 +71,8 @@ def _versioned(keyed: DataFrame, key: str, ts: str, tracked: list[str]) -> DataF
     # Only day boundaries and in-day changes can start a version or precede one.
     boundary = marked.where(F.col("_first_of_day") | F.col("_last_of_day") | F.col("_changed"))
 
-    per_key = Window.partitionBy(key).orderBy(*_order(ts, tracked))
+    # Copies of a day's only row tie; the one marked as the day's first goes first, so that it meets the day before.
+    per_key = Window.partitionBy(key).orderBy(*_order(ts, tracked), F.desc("_first_of_day"))
     prev_any = F.lag(F.lit(1)).over(per_key)
     prev_attrs = [F.lag(c).over(per_key) for c in tracked]
     linked = boundary.withColumn("_starts", F.when(

@@ -58,5 +58,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, toleranc
             if change is not None and change < tolerance:
                 break
             ranks = ranks.select("node", "rank", F.col("rank").alias("_mark"))
+    else:
+        raise RuntimeError(f"ranks have not settled within {max_iterations} iterations")
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))

@@ -54,9 +54,8 @@ def lake_day(lake: DataFrame, day, days: int = 1) -> DataFrame:
     start_ts = dt.datetime(first.year, first.month, first.day, tzinfo=dt.timezone.utc)
     end_ts = dt.datetime(end.year, end.month, end.day, tzinfo=dt.timezone.utc)
     rows = lake.where((F.col("ts") >= F.lit(start_ts)) & (F.col("ts") < F.lit(end_ts)))
-    if days == 1 and {"year", "month", "day"} <= set(lake.columns):
-        rows = rows.where((F.col("year") == first.year) & (F.col("month") == first.month)
-                          & (F.col("day") == first.day))
+    if {"year", "month", "day"} <= set(lake.columns):
+        rows = rows.where(F.make_date("year", "month", "day").between(F.lit(first), F.lit(end - dt.timedelta(days=1))))
     return rows
 
 
@@ -157,11 +156,11 @@ def export_day_to_warehouse(spark: SparkSession, database: str, topic: str, day,
 
 
 # Warehouse column types for text and timestamps when the export creates a table.
-_WAREHOUSE_TEXT = "VARCHAR(255)"
+_WAREHOUSE_TEXT = "STRING"
 
 
 def warehouse_column_types(topic: str) -> str:
-    """Column types used if the warehouse table does not exist yet: bounded text, plain timestamps."""
+    """Column types used if the warehouse table does not exist yet: text of any length, plain timestamps."""
     types = []
     for f in staging_schema(topic).fields:
         if isinstance(f.dataType, T.StringType):

@@ -156,8 +156,9 @@ def location_places(listens: DataFrame, state_codes: DataFrame) -> DataFrame:
 
 def _location_key() -> Column:
     # Coordinates are keyed by their fixed 6-decimal text.
-    return surrogate_key(F.col("latitude").cast("decimal(9,6)"), F.col("longitude").cast("decimal(9,6)"),
-                         "city", "state_name")
+    # A coordinate too large for that, which no place on earth has, is keyed by its plain text.
+    fixed = lambda c: F.coalesce(F.col(c).try_cast("decimal(38,6)").cast("string"), F.col(c).cast("string"))
+    return surrogate_key(fixed("latitude"), fixed("longitude"), "city", "state_name")
 
 
 def _unknown_location(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -218,12 +219,12 @@ def _epoch(value: dt.datetime) -> int:
 
 def calendar_bounds(listens: DataFrame) -> tuple[dt.datetime, dt.datetime]:
     """Earliest and latest play, truncated to the hour (one small aggregate)."""
-    row = listens.agg(F.min(F.date_trunc("hour", "ts")).alias("lo"),
-                      F.max(F.date_trunc("hour", "ts")).alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
-    if lo is None:
+    # As seconds: collected timestamps would take the driver's own time zone.
+    hour = F.unix_seconds(F.date_trunc("hour", "ts"))
+    row = listens.agg(F.min(hour).alias("lo"), F.max(hour).alias("hi")).first()
+    if row["lo"] is None:
         return DEFAULT_CALENDAR_START, DEFAULT_CALENDAR_START - dt.timedelta(hours=1)
-    return lo.replace(tzinfo=dt.timezone.utc), hi.replace(tzinfo=dt.timezone.utc)
+    return tuple(dt.datetime.fromtimestamp(row[name], dt.timezone.utc) for name in ("lo", "hi"))
 
 
 # ---------------------------------------------------------------- fact and view

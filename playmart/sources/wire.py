@@ -71,8 +71,14 @@ def value_text(value: Column | str) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True for a well-formed JSON object, false for anything else, including NULL."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True for exactly one well-formed JSON object, false for anything else, including NULL.
+
+    Spark's JSON functions ignore what follows an object and accept single
+    quotes; as an array's only element, and parsed strictly where a single quote occurs, neither passes.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    strict = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & (~F.contains(text, F.lit("'")) | strict), F.lit(False))
 
 
 def _union_schema() -> T.StructType:
@@ -108,7 +114,7 @@ def _field(parsed: Column, wire: str, dtype: T.DataType) -> Column:
 
 
 def epoch_millis_to_ts(ms: Column) -> Column:
-    return F.when(F.abs(ms) <= F.lit(_MAX_MILLIS), F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_MILLIS, _MAX_MILLIS), F.timestamp_millis(ms))
 
 
 def decode_topic(records: DataFrame, topic: str, value: str = "value") -> DataFrame:

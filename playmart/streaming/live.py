@@ -9,16 +9,9 @@ arriving late; with a bound, Spark's watermark evicts old state.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark import cloudpickle
 
 from playmart.config import checkpoint_root
 from playmart.functions import clean_name
@@ -33,10 +26,6 @@ from playmart.streaming.sinks import (
     snapshot_writer,
 )
 
-# Functions of this module run inside Python workers; ship their code with each task so
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _schema(ddl: str) -> str:
     """Result schema plus the changelog's batch column, so empty results read back typed."""
@@ -50,8 +39,7 @@ SESSIONS = _schema("user_id bigint, session_start timestamp, session_end timesta
 PAYLOADS = _schema("topic string, payload_hash string, value binary, topic_partition int, "
                    "topic_offset bigint, msg_ts timestamp, copies bigint")
 SONG_COUNTS = _schema("artist string, song string, plays bigint")
-LEVEL_CHANGES = _schema("user_id bigint, change_ts timestamp, from_level string, to_level string, "
-                        "final boolean, seq bigint")
+LEVEL_POINTS = _schema("user_id bigint, hour timestamp, points array<struct<ts:timestamp,level:string>>")
 
 
 def _start(df: DataFrame, mode: str, writer, checkpoint: str, available_now: bool,
@@ -144,10 +132,11 @@ def start_session_windows(listens: DataFrame, out: str, checkpoint: str, gap: st
     rows = listens.where(F.col("user_id").isNotNull())
     if lateness:
         rows = rows.withWatermark("ts", lateness)
-    sessions = (rows.groupBy("user_id", F.session_window("ts", gap).alias("s"))
+    # Spark joins windows that touch; a gap one microsecond shorter keeps plays exactly ``gap`` apart in two sessions.
+    sessions = (rows.groupBy("user_id", F.session_window("ts", f"{gap} -1 microseconds").alias("s"))
                 .agg(F.count(F.lit(1)).alias("plays"))
                 .select("user_id", F.col("s.start").alias("session_start"),
-                        F.col("s.end").alias("session_end"), "plays"))
+                        (F.col("s.end") + F.expr("interval 1 microsecond")).alias("session_end"), "plays"))
     if lateness:
         return _start(sessions, "append", changelog_writer(out), checkpoint, available_now, trigger)
     return _start(sessions, "complete", snapshot_writer(out), checkpoint, available_now, trigger)
@@ -231,89 +220,31 @@ def start_enrich_listens(records: DataFrame, songs: DataFrame, out: str, checkpo
 
 # ---------------------------------------------------------------- level changes
 
-LEVEL_OUTPUT = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("change_ts", T.TimestampType()),
-    T.StructField("from_level", T.StringType()),
-    T.StructField("to_level", T.StringType()),
-    T.StructField("final", T.BooleanType()),
-    T.StructField("seq", T.LongType()),
-])
-LEVEL_STATE = T.StructType([
-    T.StructField("last_ts", T.TimestampType()),
-    T.StructField("last_level", T.StringType()),
-    T.StructField("pending_ts", T.ArrayType(T.TimestampType())),
-    T.StructField("pending_level", T.ArrayType(T.StringType())),
-    T.StructField("seq", T.LongType()),
-])
-
-
-def _level_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per user: changes behind the watermark are final; later ones are provisional.
-
-    State keeps the last finalised (ts, level) and the distinct points that
-    are still within the lateness bound, so a late point can only land among
-    pending ones. Each call re-emits the user's full provisional list under a
-    new sequence number; an empty list is a marker row with NULL change_ts.
-    """
-    user_id = key[0]
-    last_ts = last_level = None
-    parts = []
-    seq = 0
-    if state.exists:
-        last_ts, last_level, p_ts, p_level, seq = state.get
-        if p_ts:
-            parts.append(pd.DataFrame({"ts": pd.to_datetime(list(p_ts)), "level": list(p_level)}))
-    if not state.hasTimedOut:
-        parts.extend(b[["ts", "level"]] for b in batches if len(b))
-    if parts:
-        pend = pd.concat(parts, ignore_index=True)
-    else:
-        pend = pd.DataFrame({"ts": pd.Series([], dtype="datetime64[ns]"), "level": pd.Series([], dtype=object)})
-    pend = pend.drop_duplicates().sort_values(["ts", "level"], kind="mergesort").reset_index(drop=True)
-    wm = state.getCurrentWatermarkMs()
-    cutoff = pd.Timestamp(wm, unit="ms") if wm and wm > 0 else None
-    out = []
-    done = pend[pend["ts"] < cutoff] if cutoff is not None else pend.iloc[0:0]
-    for ts, level in zip(done["ts"], done["level"]):
-        if last_level is not None and level != last_level:
-            out.append((user_id, ts, last_level, level, True, None))
-        last_ts, last_level = ts, level
-    pend = pend.drop(done.index)
-    seq += 1
-    prev = last_level
-    provisional = []
-    for ts, level in zip(pend["ts"], pend["level"]):
-        if prev is not None and level != prev:
-            provisional.append((user_id, ts, prev, level, False, seq))
-        prev = level
-    out.extend(provisional or [(user_id, None, None, None, False, seq)])
-    state.update((last_ts, last_level, list(pend["ts"]), list(pend["level"]), seq))
-    if len(pend):
-        state.setTimeoutTimestamp(int(pend["ts"].max().value // 1_000_000) + 1)
-    yield pd.DataFrame(out, columns=[f.name for f in LEVEL_OUTPUT.fields])
-
-
-def start_level_changes(listens: DataFrame, out: str, checkpoint: str, lateness: str = "3 days",
+def start_level_changes(listens: DataFrame, out: str, checkpoint: str, lateness: str | None = None,
                         available_now: bool = False, trigger: str = "1 minute") -> StreamingQuery:
-    """A change event each time a user's level differs from their previous play's.
+    """Keep every user's levels by hour, from which level changes follow whatever order plays arrive in.
 
-    Rows are ordered per user by time, then level. Per-user state is bounded
-    by the plays within ``lateness``; older points are reduced to the last one.
+    State holds the distinct (time, level) points of one user and hour, so a very active
+    account spreads over many groups. Each micro-batch publishes the hours it touched. Without ``lateness`` no
+    play is ever too late; with it, state drops hours behind the bound and later plays for them are ignored.
     """
-    rows = (listens.where(F.col("user_id").isNotNull() & F.col("level").isNotNull())
-            .select("user_id", "ts", "level").withWatermark("ts", lateness))
-    changes = rows.groupBy("user_id").applyInPandasWithState(
-        _level_changes, LEVEL_OUTPUT, LEVEL_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return _start(changes, "append", changelog_writer(out), checkpoint, available_now, trigger)
+    rows = listens.where(F.col("user_id").isNotNull() & F.col("level").isNotNull()).select("user_id", "ts", "level")
+    if lateness:
+        rows = rows.withWatermark("ts", lateness)
+    points = (rows.groupBy("user_id", F.window("ts", "1 hour").alias("w"))
+              .agg(F.sort_array(F.collect_set(F.struct("ts", "level"))).alias("points"))
+              .select("user_id", F.col("w.start").alias("hour"), "points"))
+    return _start(points, "update", changelog_writer(out), checkpoint, available_now, trigger)
 
 
 def level_changes_result(spark: SparkSession, out: str) -> DataFrame:
-    """Final changes plus each user's latest provisional list."""
-    log = read_changelog(spark, out, LEVEL_CHANGES)
-    finals = log.where(F.col("final"))
-    provisional = log.where(~F.col("final"))
-    newest = provisional.withColumn("_max", F.max("seq").over(Window.partitionBy("user_id")))
-    current = newest.where((F.col("seq") == F.col("_max")) & F.col("change_ts").isNotNull())
-    cols = ["user_id", "change_ts", "from_level", "to_level"]
-    return finals.select(*cols).unionByName(current.select(*cols))
+    """All level changes so far: those within an hour, and those between an hour's first play and the play before it."""
+    hours = latest(read_changelog(spark, out, LEVEL_POINTS), ["user_id", "hour"])
+    before = F.lag(F.element_at("points", -1)).over(Window.partitionBy("user_id").orderBy("hour"))
+    linked = hours.withColumn("before", before)
+    run = F.when(F.col("before").isNull(), F.col("points")).otherwise(F.concat(F.array("before"), "points"))
+    pairs = F.zip_with(run, F.slice(run, 2, F.size(run)), lambda old, new: F.struct(old.alias("old"), new.alias("new")))
+    changes = F.filter(pairs, lambda p: p["new"].isNotNull() & (p["old"]["level"] != p["new"]["level"]))
+    return linked.select("user_id", F.explode(changes).alias("change")).select(
+        "user_id", F.col("change.new.ts").alias("change_ts"), F.col("change.old.level").alias("from_level"),
+        F.col("change.new.level").alias("to_level"))

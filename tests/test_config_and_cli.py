@@ -44,4 +44,4 @@ def test_kafka_source_explains_a_missing_connector(spark):
 def test_warehouse_column_types_cover_text_and_time():
     from playmart.plans.staging import warehouse_column_types
     types = warehouse_column_types("auth_events")
-    assert "ts TIMESTAMP" in types and "level VARCHAR(255)" in types and "success" not in types
+    assert "ts TIMESTAMP" in types and "level STRING" in types and "success" not in types

@@ -6,7 +6,7 @@ The payloads are made up by the generators, including deliberately malformed one
 import datetime as dt
 import json
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import example, HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from playmart.functions import clean_name
@@ -40,9 +40,9 @@ def _expected(text):
     out = {}
     for wire, name, dtype in WIRE_FIELDS[LISTEN]:
         v = obj.get(wire)
-        if name == "session_id" and v is None:
-            v = obj.get("sessionid")
         kind = dtype.simpleString()
+        if name == "session_id" and (not isinstance(v, int) or isinstance(v, bool) or not -(2 ** 31) <= v < 2 ** 31):
+            v = obj.get("sessionid")
         if kind in INT_RANGE:
             lo, hi = INT_RANGE[kind]
             ok = isinstance(v, int) and not isinstance(v, bool) and lo <= v <= hi
@@ -54,6 +54,8 @@ def _expected(text):
             # Text columns keep a scalar of another JSON type as its JSON text.
             v = v if isinstance(v, str) or v is None else json.dumps(v)
         out[name] = v
+    if out["ts"] is not None and abs(out["ts"]) > (2 ** 63 - 1) // 1000:
+        out["ts"] = None  # no timestamp in microseconds
     if out["ts"] is not None:
         out["ts"] = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=out["ts"])
     return out
@@ -70,8 +72,9 @@ payloads = st.fixed_dictionaries({}, optional={
 
 
 @FAST
-@given(st.lists(st.one_of(payloads.map(json.dumps), st.sampled_from(['{"ts": 1', "[1]", '"x"', "{oops"])),
+@given(st.lists(st.one_of(payloads.map(json.dumps), st.sampled_from(['{"ts": 1', "[1]", '"x"', "{oops", '{"ts": 1} x', '{"ts": 1}{"ts": 2}', "{'ts': 1}", '{"ts": -9223372036854775808}'])),
                 min_size=1, max_size=200))
+@example(['{"sessionId": false, "sessionid": 0}', '{"ts": 1} x', "{'ts': 1}", '{"artist": "it\'s"}', '{"ts": -9223372036854775808}'])
 def test_decode_matches_plain_decoder(spark, texts):
     records = spark.createDataFrame([(bytearray(t.encode()),) for t in texts], "value binary")
     rows = decode_topic(records, LISTEN).collect()
