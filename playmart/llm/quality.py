@@ -39,28 +39,38 @@ LABELLERS = {
 }
 _FLAGS = (re.compile(r"[^\w\s]{2}"), re.compile(r"^[^a-zà-ÿ]*[A-ZÀ-Þ]{2}[^a-zà-ÿ]*$"), None, re.compile(r"^\W*$"), re.compile(r"\d"),
           re.compile(r"^(?!\W?[^\W\d_][^\WA-ZÀ-Þ\d_]*\W?$)"))
+# Which labellers each combination of flags holds.
+_BITS = np.arange(64)[:, None] >> np.arange(len(_FLAGS)) & 1
 _SHAPES = ((re.compile(r"[A-ZÀ-Þ]+"), "A"), (re.compile(r"[^\W\d_A-ZÀ-Þ]+"), "a"), (re.compile(r"\d+"), "0"))
 
 
 def _piece(piece: str) -> list[int]:
     """A space-separated piece as one number: the bucket of its shape, and a bit per labeller."""
-    shape = piece.strip()
-    for pattern, letter in _SHAPES:
-        shape = pattern.sub(letter, shape)
-    flags = sum(1 << i for i, pattern in enumerate(_FLAGS) if pattern and pattern.search(piece.strip()))
+    core, end = (piece[:-1], piece[-1]) if piece[-1:] in (".", ",") else (piece, "")
+    if core.isalpha() and core.islower():  # most pieces are plain words, which need no patterns
+        shape, flags = "a" + end, 0
+    else:
+        shape = piece.strip()
+        for pattern, letter in _SHAPES:
+            shape = pattern.sub(letter, shape)
+        flags = sum(1 << i for i, pattern in enumerate(_FLAGS) if pattern and pattern.search(piece.strip()))
     word = xxhash.xxh3_64_intdigest(piece) % 2 ** 32
     return [word << 32 | xxhash.xxh3_64_intdigest(shape[:12]) % BUCKETS << 8 | flags]
 
 
-def _describe(table: PieceTable, texts: list[str | None]):
-    """For each text: the labellers' shares, and its hashed features with values."""
+def _describe(table: PieceTable, texts: list[str | None], features: bool = True):
+    """For each text: the labellers' shares and, if asked for, its hashed features with values."""
     for lo, hi in slices(texts):
         values, counts = table.spread([(t or "").split(" ") for t in texts[lo:hi]])
         for own in np.split(values, np.cumsum(counts)[:-1]):
             flags, shapes, words = own & np.uint64(255), (own >> np.uint64(8)) % np.uint64(BUCKETS), own >> np.uint64(32)
-            shares = [float(((flags >> np.uint64(i)) & np.uint64(1)).mean()) for i in range(len(_FLAGS))]
+            seen = np.bincount(flags.astype(np.int64), minlength=64)
+            shares = (seen @ _BITS / len(own)).tolist()
             again = np.concatenate([[False], words[1:] == words[:-1]])
             shares[2], shares[5] = float(again.mean()), float((again | (flags >= 32)).mean())
+            if not features:
+                yield shares, None, None
+                continue
             buckets, times = np.unique(shapes, return_counts=True)
             extra = BUCKETS + np.arange(len(shares))
             yield shares, np.concatenate([buckets.astype(np.int64), extra]), np.concatenate([np.sqrt(times / len(own)), np.sqrt(shares)])
@@ -121,7 +131,7 @@ def score_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
         table = PieceTable(_piece)
 
         def work(batch: pa.RecordBatch) -> dict:
-            found = np.array([_votes(shares) for shares, _, _ in _describe(table, batch.column(0).to_pylist())])
+            found = np.array([_votes(shares) for shares, _, _ in _describe(table, batch.column(0).to_pylist(), False)])
             patterns, counts = np.unique(found, return_counts=True)
             return {"votes": pa.array(patterns, pa.int64()), "n": pa.array(counts, pa.int64())}
 
