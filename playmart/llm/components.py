@@ -11,7 +11,7 @@ from playmart.config import work_dir
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back: cuts lineage, survives lost executors."""
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -46,8 +46,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences, with a checksum of its tokens."""
     prepare(spark)
-    pieces = stored(packing.token_pieces(read_table(spark, root, "documents"), vocabulary_path()), "token-pieces")
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    pieces = packing.token_pieces(read_table(spark, root, "documents"), vocabulary_path())
+    return packing.pack(stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "token-pieces"))
 
 
 def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
