@@ -20,6 +20,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Spark 4.1 may skip the shuffle after a union whose sides are partitioned alike. Where such a plan
+    # also reuses a shuffle, rows go missing, as a merge of user versions showed.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 # Streaming state (windows, sessions, deduplication, per-user level history) lives in

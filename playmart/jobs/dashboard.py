@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.config import prepare
-from playmart.jobs.star import wide_plays
+from playmart.jobs.star import wide_plays, wide_plays_without_users
 from playmart.operators.history import type2_history
 from playmart.plans import metrics, star
 from playmart.sources.tables import read_table
@@ -17,22 +17,22 @@ from playmart.sources.tables import read_table
 
 def top_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k most played songs among resolved plays."""
-    return metrics.top_songs(wide_plays(spark, root), k)
+    return metrics.top_songs(wide_plays_without_users(spark, root), k)
 
 
 def top_songs_by_state(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The k most played songs in each region."""
-    return metrics.top_songs_by_state(wide_plays(spark, root), k)
+    return metrics.top_songs_by_state(wide_plays_without_users(spark, root), k)
 
 
 def top_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k most played artists with their distinct listeners."""
-    return metrics.top_artists(wide_plays(spark, root), k)
+    return metrics.top_artists(wide_plays_without_users(spark, root), k)
 
 
 def active_users(spark: SparkSession, root: str) -> DataFrame:
     """Distinct listeners and plays per hour, day, ISO week and month."""
-    return metrics.active_users(wide_plays(spark, root))
+    return metrics.active_users(wide_plays_without_users(spark, root))
 
 
 def user_demographics(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +42,7 @@ def user_demographics(spark: SparkSession, root: str) -> DataFrame:
 
 def plays_by_hour_of_week(spark: SparkSession, root: str) -> DataFrame:
     """Plays per weekday and hour, all 168 cells."""
-    return metrics.plays_by_hour_of_week(wide_plays(spark, root))
+    return metrics.plays_by_hour_of_week(wide_plays_without_users(spark, root))
 
 
 def paid_play_share_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +52,7 @@ def paid_play_share_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def plays_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Resolved plays and listeners per listening location."""
-    return metrics.plays_by_location(wide_plays(spark, root))
+    return metrics.plays_by_location(wide_plays_without_users(spark, root))
 
 
 def level_conversions_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from playmart.config import prepare, work_dir
 from playmart.plans import checks, star
-from playmart.plans.incremental import create_fact_table, load_fact_day
+from playmart.plans.incremental import create_fact_table, day_bounds, load_fact_day
 from playmart.sources.storage import overwrite_table
 from playmart.sources.tables import read_table
 
@@ -70,6 +70,13 @@ def wide_plays(spark: SparkSession, root: str) -> DataFrame:
     return star.wide_streams(resolved_plays(spark, root))
 
 
+def wide_plays_without_users(spark: SparkSession, root: str) -> DataFrame:
+    """The reporting view's rows for metrics that need no user attribute: one scan of the plays, no user history."""
+    listens, songs, states = _inputs(spark, root)
+    return star.wide_without_users(listens, star.StarInputs(
+        None, star.artist_groups(songs), star.song_lookup(songs), star.region_names(states)))
+
+
 def fact_streams(spark: SparkSession, root: str) -> DataFrame:
     """Play fact, written partitioned by the play's UTC date and read back."""
     fact = star.fact_streams(resolved_plays(spark, root))
@@ -113,7 +120,7 @@ def build_tables_from(spark: SparkSession, listens: DataFrame, songs: DataFrame,
         users=tables["dim_users"],
         artists=star.artist_groups(songs),
         songs=star.song_lookup(songs),
-        places=star.places_of(tables["dim_location"]),
+        regions=star.region_names(states),
         calendar_start=lo, calendar_end=hi)
     fact = star.fact_streams(star.resolve_plays(listens, dims)).withColumn("play_date", F.to_date("ts"))
     tables["fact_streams"] = overwrite_table(fact, f"{target}/fact_streams", partition_by=["play_date"],
@@ -159,9 +166,14 @@ def star_schema_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_streams_incremental_day(spark: SparkSession, root: str, day: str = "2024-03-01") -> DataFrame:
-    """Load one day of plays into a partitioned fact table without rebuilding it."""
+    """Load one day of plays into a partitioned fact table without rebuilding it.
+
+    The user dimension of all plays up to that day is stored first; the load itself reads only the day's plays.
+    """
     listens, songs, states = _inputs(spark, root)
-    location = work_dir(spark, "fact_by_day")
+    known = listens.where(F.col("ts") < F.lit(day_bounds(day)[1]))
+    users = overwrite_table(star.dim_users(known), work_dir(spark, "dim_users"))
     table = f"fact_streams_{uuid.uuid4().hex[:12]}"
-    create_fact_table(spark, table, location)
-    return load_fact_day(spark, table, listens, songs, states, day)
+    create_fact_table(spark, table, work_dir(spark, "fact_by_day"))
+    dims = star.StarInputs(users, star.artist_groups(songs), star.song_lookup(songs), star.region_names(states))
+    return load_fact_day(spark, table, listens, dims, day)

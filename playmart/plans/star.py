@@ -174,10 +174,10 @@ def dim_location(listens: DataFrame, state_codes: DataFrame) -> DataFrame:
     return rows.unionByName(_unknown_location(listens.sparkSession, rows.schema))
 
 
-def places_of(stored_dim_location: DataFrame) -> DataFrame:
-    """The listening places of a stored location dimension: one copy of the unknown member removed."""
-    unknown = _unknown_location(stored_dim_location.sparkSession, stored_dim_location.schema)
-    return stored_dim_location.exceptAll(unknown.select(*stored_dim_location.columns))
+def region_names(state_codes: DataFrame) -> DataFrame:
+    """Distinct trimmed region codes with their names, for looking up the region of a play."""
+    return trim_state_codes(state_codes).select(
+        F.col("state_code").alias("_code"), F.coalesce("state_name", F.lit(UNKNOWN_TEXT)).alias("state_name")).distinct()
 
 
 # ---------------------------------------------------------------- calendar
@@ -232,39 +232,43 @@ def calendar_bounds(listens: DataFrame) -> tuple[dt.datetime, dt.datetime]:
 @dataclass
 class StarInputs:
     """Lookups a play is resolved against."""
-    users: DataFrame          # dim_users
+    users: DataFrame | None   # dim_users; None where no user attribute is needed
     artists: DataFrame        # artist_groups (no unknown member)
     songs: DataFrame          # song_lookup
-    places: DataFrame         # location_places (no unknown member)
+    regions: DataFrame        # region_names
     calendar_start: dt.datetime = DEFAULT_CALENDAR_START
     calendar_end: dt.datetime = DEFAULT_CALENDAR_END
 
 
 def star_inputs(listens: DataFrame, songs: DataFrame, state_codes: DataFrame,
                 calendar_start=DEFAULT_CALENDAR_START, calendar_end=DEFAULT_CALENDAR_END) -> StarInputs:
-    return StarInputs(dim_users(listens), artist_groups(songs), song_lookup(songs),
-                      location_places(listens, state_codes), calendar_start, calendar_end)
+    return StarInputs(dim_users(listens), artist_groups(songs), song_lookup(songs), region_names(state_codes),
+                      calendar_start, calendar_end)
 
 
 def resolve_plays(listens: DataFrame, dims: StarInputs) -> DataFrame:
     """Each play with all five keys and the attributes the reporting view needs.
 
-    One left join per dimension; a miss leaves NULLs. The hour key needs no
-    join: it is computed from ``ts`` and kept only within the calendar span.
+    One left join per dimension; a miss leaves NULLs. Two keys need no join to their
+    dimension: the hour's is computed from ``ts`` and kept only within the
+    calendar span, the location's from the play's own place and its region's name.
     """
-    plays = listens.select(
-        "ts", "user_id", "city", "state",
-        clean_name("artist").alias("_artist"), F.col("song").alias("_song"),
-        round6("lat").alias("_lat"), round6("lon").alias("_lon"),
-        F.to_date("ts").alias("_play_date"),
-    )
     users = dims.users.select(
         F.col("user_id").alias("_uid"), "user_key", "first_name", "last_name", "gender", "level",
         F.col("current_row").alias("current_user_row"),
         "row_activation_date", "row_expiration_date")
-    out = join_valid_version(plays, users, "user_id", F.col("_play_date"),
+    out = join_valid_version(resolve_catalogue(listens, dims), users, "user_id", F.to_date("timestamp"),
                              valid_from="row_activation_date", valid_to="row_expiration_date",
                              history_key="_uid")
+    return out.select(*WIDE_COLUMNS)
+
+
+def resolve_catalogue(listens: DataFrame, dims: StarInputs) -> DataFrame:
+    """Each play with its user id and everything of ``resolve_plays`` that needs no user history."""
+    out = listens.select(
+        "ts", "user_id", F.col("city").alias("_city"), F.col("state").alias("_state"),
+        clean_name("artist").alias("_artist"), F.col("song").alias("_song"),
+        round6("lat").alias("_lat"), round6("lon").alias("_lon"))
     # Catalogue-derived lookups are broadcast when their estimated size allows, so the
     # hottest song or artist never concentrates in one task.
     artists = broadcast_if_bounded(dims.artists.select(
@@ -276,25 +280,28 @@ def resolve_plays(listens: DataFrame, dims: StarInputs) -> DataFrame:
         F.col("duration").alias("song_duration"), "tempo"))
     out = out.join(songs, (out["_artist"] == songs["_s_artist"]) & (out["_song"] == songs["song_name"]),
                    "left")
-    places = dims.places.select(
-        F.col("city").alias("_p_city"), F.col("state_code").alias("_p_code"),
-        F.col("state_name").alias("_state_name"), "latitude", "longitude", "location_key")
-    out = out.join(places, (out["city"] == places["_p_city"]) & (out["state"] == places["_p_code"])
-                   & (out["_lat"] == places["latitude"]) & (out["_lon"] == places["longitude"]), "left")
+    regions = broadcast_if_bounded(dims.regions.select("_code", F.col("state_name").alias("_region")))
+    out = out.join(regions, out["_state"] == regions["_code"], "left")
+    # A play whose region is unknown has no location, unless its region reads 'NA' like the dimension's.
+    placed = (F.col("_city").isNotNull() & F.col("_lat").isNotNull() & F.col("_lon").isNotNull()
+              & (F.col("_code").isNotNull() | (F.col("_state") == UNKNOWN_TEXT)))
+    out = out.withColumns({
+        "city": F.when(placed, F.col("_city")), "latitude": F.when(placed, F.col("_lat")),
+        "longitude": F.when(placed, F.col("_lon")),
+        "state_name": F.when(placed, F.coalesce("_region", F.lit(UNKNOWN_TEXT)))})
     hour = F.date_trunc("hour", "ts")
     lo, hi = _epoch(dims.calendar_start), _epoch(dims.calendar_end)
     key = hour_key("ts")
     in_span = (key >= lo) & (key <= hi)
     cal = calendar_columns(hour)
     return out.select(
-        "user_key", "first_name", "last_name", "gender", "level", "user_id", "current_user_row",
-        "artist_key", "artist_latitude", "artist_longitude", "artist_name",
+        "user_id", "artist_key", "artist_latitude", "artist_longitude", "artist_name",
         "song_key", "song_duration", "tempo", "song_name",
         F.when(in_span, key).alias("date_key"),
         F.when(in_span, cal["date"]).alias("date_hour"),
         F.when(in_span, cal["day_of_month"]).alias("day_of_month"),
         F.when(in_span, cal["day_of_week"]).alias("day_of_week"),
-        "location_key", F.col("_p_city").alias("city"), F.col("_state_name").alias("state"),
+        F.when(placed, _location_key()).alias("location_key"), "city", F.col("state_name").alias("state"),
         "latitude", "longitude", F.col("ts").alias("timestamp"),
     )
 
@@ -317,10 +324,16 @@ def fact_streams(resolved: DataFrame) -> DataFrame:
 
 def wide_streams(resolved: DataFrame) -> DataFrame:
     """Fully resolved plays with dimension attributes; any miss drops the play."""
-    cond = F.lit(True)
-    for k in KEY_COLUMNS:
-        cond = cond & F.col(k).isNotNull()
-    return resolved.where(cond).select(*WIDE_COLUMNS)
+    return resolved.dropna(subset=KEY_COLUMNS).select(*WIDE_COLUMNS)
+
+
+def wide_without_users(listens: DataFrame, dims: StarInputs) -> DataFrame:
+    """The rows of the reporting view without user attributes but for the id.
+
+    A play with a user id always lies within one of that user's versions, so the history isn't needed.
+    """
+    keys = ["user_id"] + [k for k in KEY_COLUMNS if k != "user_key"]
+    return resolve_catalogue(listens, dims).dropna(subset=keys)
 
 
 def wide_from_tables(fact: DataFrame, users: DataFrame, artists: DataFrame, songs: DataFrame,

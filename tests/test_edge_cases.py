@@ -66,8 +66,7 @@ def test_same_day_changes_leave_empty_intervals_and_distinct_keys(spark):
                                                           "artist_location string")),
         spark.createDataFrame([], "artist_name string, title string, song_key string, song_id string, "
                                   "duration double, tempo double, year int"),
-        spark.createDataFrame([], "location_key string, city string, state_code string, state_name string, "
-                                  "latitude double, longitude double")))
+        star.region_names(spark.createDataFrame([], "state_code string, state_name string"))))
     levels = {r.level for r in wide.collect()}
     assert levels == {"free"}
 

@@ -28,6 +28,14 @@ def test_decode_is_a_narrow_map(spark, sf001):
 
 def test_scans_read_only_needed_columns(spark, sf001):
     text = plan(dashboard.top_songs(spark, sf001))
-    assert "user_agent" not in text and "registration" in text
+    assert "user_agent" not in text and "registration" not in text
     decoded = plan(lake.decode_wire_messages(spark, sf001))
     assert "msg_key" not in decoded
+
+
+@pytest.mark.parametrize("job", [dashboard.top_songs, dashboard.top_songs_by_state, dashboard.top_artists,
+                                 dashboard.active_users, dashboard.plays_by_hour_of_week, dashboard.plays_by_location])
+def test_metrics_without_user_attributes_scan_plays_once(spark, sf001, job):
+    text = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in text.splitlines() if "Relation [" in line and "session_id#" in line]
+    assert len(scans) == 1
