@@ -14,7 +14,7 @@ from playmart.config import prepare, work_dir
 from playmart.schemas import AUTH, LISTEN, PAGE_VIEW, TOPICS
 from playmart.sources.storage import overwrite_table
 from playmart.sources.tables import read_table
-from playmart.sources.wire import decode_records, event_time, quarantine_reason, stored_records, value_text
+from playmart.sources.wire import decode_records, event_time, kafka_records, quarantine_reason, stored_records, value_text
 from playmart.streaming.ingest import (
     SMOKE_TRIGGER,
     await_side_by_side,
@@ -40,6 +40,13 @@ def ingest_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:
     return read_lake(spark, f"{base}/lake", topic)
 
 
+def ingest_from_brokers(spark: SparkSession, brokers: str, lake: str, checkpoints: str) -> None:
+    """Ingest all topics from Kafka into the folders ``lake``/<topic> until one of the queries ends."""
+    prepare(spark)
+    queries = start_all_topics(lambda topic: kafka_records(spark, brokers, topic), lake, checkpoints)
+    await_side_by_side(spark, queries)
+
+
 def ingest_listen_events(spark: SparkSession, root: str) -> DataFrame:
     """Decode the listen topic into the date-partitioned lake; return its content."""
     return ingest_topic(spark, root, LISTEN)
@@ -59,8 +66,7 @@ def ingest_all_topics(spark: SparkSession, root: str) -> DataFrame:
     """Run the three topic ingests side by side; report rows and corrupt rows per topic."""
     prepare(spark)
     base = work_dir(spark, "ingest_all")
-    records = replay_records(spark, root)
-    queries = start_all_topics(records, f"{base}/lake", f"{base}/checkpoint", available_now=True)
+    queries = start_all_topics(lambda topic: replay_records(spark, root), f"{base}/lake", f"{base}/checkpoint", available_now=True)
     await_side_by_side(spark, queries, backlog_only=True)
     present = read_table(spark, root, "wire_messages").where(F.col("topic").isin(*TOPICS)) \
         .select("topic").distinct()

@@ -47,13 +47,14 @@ def stage_daily_auth_events(spark: SparkSession, root: str, day: str = "2024-03-
 
 
 def daily_load_all_topics(spark: SparkSession, root: str, day: str = "2024-03-01",
-                          database: str | None = None) -> DataFrame:
-    """Create staging if absent, load day ``day`` of all three topics, report rows per topic.
+                          database: str | None = None, target: str | None = None) -> DataFrame:
+    """Create staging if absent, in the folder ``target`` if one is given, load day ``day`` of all three topics, report rows per topic.
 
     A topic that fails doesn't keep the others from loading; its error is raised after them.
     """
-    database = database or new_staging(spark)
-    staging.create_staging_tables(spark, database, work_dir(spark, "staging"))
+    prepare(spark)
+    database = database or f"staging_{uuid.uuid4().hex[:12]}"
+    staging.create_staging_tables(spark, database, target or work_dir(spark, "staging"))
     out, errors = None, []
     for topic in TOPICS:
         try:

@@ -138,9 +138,9 @@ BUILD_ORDER = ("dim_songs", "dim_artists", "dim_users", "dim_location", "dim_dat
                "fact_streams", "wide_streams")
 
 
-def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the star schema and report each object's row count."""
-    tables = build_tables(spark, root)
+def build_star_schema(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Rebuild the star schema, in the folder ``target`` if one is given, and report each object's row count."""
+    tables = build_tables(spark, root, target)
     counts = None
     for name in BUILD_ORDER:
         part = tables[name].agg(F.count(F.lit(1)).cast("long").alias("rows")) \

@@ -10,7 +10,7 @@ batch that never committed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,11 +53,14 @@ def start_topic_ingest(records: DataFrame, topic: str, lake_path: str, checkpoin
     return _trigger(writer, trigger, available_now).start(lake_path)
 
 
-def start_all_topics(records: DataFrame, lake_root: str, checkpoint_root: str,
+def start_all_topics(source: Callable[[str], DataFrame], lake_root: str, checkpoint_root: str,
                      topics: Iterable[str] = TOPICS, trigger: str | None = INGEST_TRIGGER,
                      available_now: bool = False) -> dict[str, StreamingQuery]:
-    """One independent query per topic, each with its own lake folder and checkpoint."""
-    return {t: start_topic_ingest(records, t, f"{lake_root}/{t}", f"{checkpoint_root}/{t}",
+    """One independent query per topic, each with its own lake folder and checkpoint.
+
+    ``source`` gives a topic's stream of records, so that no query reads another's traffic.
+    """
+    return {t: start_topic_ingest(source(t), t, f"{lake_root}/{t}", f"{checkpoint_root}/{t}",
                                   trigger=trigger, available_now=available_now)
             for t in topics}
 

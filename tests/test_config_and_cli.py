@@ -45,3 +45,37 @@ def test_warehouse_column_types_cover_text_and_time():
     from playmart.plans.staging import warehouse_column_types
     types = warehouse_column_types("auth_events")
     assert "ts TIMESTAMP" in types and "level STRING" in types and "success" not in types
+
+
+def test_command_line_passes_a_jobs_own_arguments(monkeypatch, spark, tmp_path, sf001):
+    import pytest
+
+    from playmart import __main__ as cli
+    monkeypatch.setattr(cli, "build_session", lambda **_: spark)
+    staged, out = tmp_path / "staged", tmp_path / "out"
+    cli.main(["staging.daily_load_all_topics", sf001, str(out), "--set", "day=2024-03-02", "--set", f"target={staged}"])
+    assert {r["topic"] for r in spark.read.parquet(str(out)).collect()} == {"listen_events", "page_view_events", "auth_events"}
+    assert list(staged.rglob("*.parquet"))
+    with pytest.raises(SystemExit):
+        cli.main(["staging.daily_load_all_topics", sf001, str(out), "--set", "dya=2024-03-02"])
+
+
+def test_broker_ingest_reads_each_topic_alone_and_stops_all_when_one_ends(monkeypatch, spark, tmp_path, sf001):
+    from playmart.jobs import lake
+    from playmart.schemas import TOPICS
+    from playmart.streaming import ingest
+    asked = []
+
+    def records(spark, brokers, topic):  # stored records stand for the brokers
+        asked.append((brokers, topic))
+        return lake.replay_records(spark, sf001)
+
+    start = ingest.start_topic_ingest
+    monkeypatch.setattr(lake, "kafka_records", records)
+    # The first topic's query ends by itself; the others would run on.
+    monkeypatch.setattr(ingest, "start_topic_ingest", lambda rows, topic, *a, **k: start(
+        rows, topic, *a, **{**k, "available_now": topic == TOPICS[0]}))
+    lake.ingest_from_brokers(spark, "one:9092", str(tmp_path / "lake"), str(tmp_path / "checkpoints"))
+    assert asked == [("one:9092", topic) for topic in TOPICS]
+    assert not spark.streams.active
+    assert ingest.read_lake(spark, str(tmp_path / "lake" / TOPICS[0]), TOPICS[0]).count() > 0

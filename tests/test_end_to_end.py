@@ -14,7 +14,7 @@ from playmart.streaming.ingest import await_side_by_side, read_lake, start_all_t
 def test_records_to_metrics(spark, sf001):
     base = work_dir(spark, "end_to_end")
     records = stored_records(spark, sf001, "wire_messages.parquet")
-    queries = start_all_topics(records, f"{base}/lake", f"{base}/checkpoint", available_now=True)
+    queries = start_all_topics(lambda topic: records, f"{base}/lake", f"{base}/checkpoint", available_now=True)
     await_side_by_side(spark, queries, backlog_only=True)
 
     db = "e2e_staging"
