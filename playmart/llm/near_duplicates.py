@@ -10,9 +10,10 @@ thrown, so a signature costs about ``k log k`` darts however long the text is.
 
 Documents that agree in a whole band of coordinates meet in a bucket. Buckets may hold a large
 share of all documents, so no pairs are listed within them: members are linked
-to the bucket's most central document. Where some member may be too far from that centre,
-the bucket's members meet again in finer buckets. Every link is checked on the
-full element sets before it counts.
+to the bucket's most central document. Where some member is too far from that centre, as in a
+crowd of pages from one template, members may still be like each other: these buckets' documents
+are joined on their rarest elements, of which two similar sets always share one. Every link is
+checked on the full element sets before it counts.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.components import connected_components, stored, with_ids, without_ids
@@ -37,8 +38,10 @@ COORDINATES = 80
 BAND = 4  # coordinates; at similarity 0.8, two documents share none of the 20 bands in 1 of 40,000 cases
 # Signatures of k coordinates put a similarity of 0.8 below this in 1 of 10,000 cases.
 LEAST_AGREEMENT = 0.63
-# Members agreeing less than this with a bucket's centre may turn out unlike it.
-SURE_AGREEMENT = 0.92
+# Groups of elements that are counted together to tell rare from frequent ones.
+SLOTS = 2 ** 18
+# Documents with one rare element in common that a task compares with the others.
+DEALT = 500
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F],
                 dtype=np.uint64)
@@ -126,17 +129,6 @@ def _bands(k: int = COORDINATES) -> list[tuple[int, ...]]:
     return [tuple(range(i, i + BAND)) for i in range(0, k, BAND)]
 
 
-def _fine_bands(k: int = COORDINATES) -> list[tuple[int, ...]]:
-    """Pairs of bands: 40 groups of eight coordinates."""
-    bands = _bands(k)
-    return [bands[i] + bands[(i + step) % len(bands)] for step in (1, 3) for i in range(len(bands))]
-
-
-def _lists(values: np.ndarray) -> pa.Array:
-    """A two-dimensional array as a column of lists."""
-    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], dtype=np.int32), values.reshape(-1))
-
-
 def element_sets(values: np.ndarray, counts: np.ndarray, repeats: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text with words, their weights, and how many each text has."""
     elements, weights, sizes = [], [], []
@@ -213,25 +205,8 @@ def _distinct_pairs(links: DataFrame) -> DataFrame:
     return links.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
-def _refined_keys(shared: DataFrame, links: DataFrame, agreement: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Finer band keys for all members of buckets in which some member may be unlike the centre."""
-    doubtful = agreement.where(F.col("agreement") < SURE_AGREEMENT)
-    pairs = links.where("members > 2").select("key", F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
-    buckets = stored(pairs.join(doubtful, ["a", "b"]).select("key").distinct(), "doubtful-buckets")
-    nodes = stored(shared.join(buckets, "key").select("node").distinct(), "doubtful-nodes")
-
-    def work(batch: pa.RecordBatch) -> dict:
-        rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(batch.num_rows, -1).astype(np.uint64)
-        return {"node": batch.column(0), "keys": _lists(band_keys(rows, _fine_bands()).view(np.int64))}
-
-    fine = map_batches(nodes.join(signatures, nodes.node == signatures.doc_id).select("node", "signature"), lambda: work,
-                       "node long, keys array<bigint>")
-    return fine.select(F.explode("keys").alias("key"), "node")
-
-
-def _checked(pairs: DataFrame, docs: DataFrame, similarity: float, repeats: bool) -> DataFrame:
-    """The pairs whose full element sets reach the similarity. Texts are read again only for documents in pairs."""
-    involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+def _element_sets(ids: DataFrame, docs: DataFrame, repeats: bool) -> DataFrame:
+    """The full sets of the documents in ``ids``, as 32-bit hashes; other documents' texts are not read again."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     def start():
         table = hashed_words()
@@ -249,11 +224,77 @@ def _checked(pairs: DataFrame, docs: DataFrame, similarity: float, repeats: bool
 
         return work
 
-    sets = stored(map_batches(with_ids(texts, involved), start, "doc_id long, elements array<int>"), "element-sets")
+    return map_batches(with_ids(texts, ids), start, "doc_id long, elements array<int>")
+
+
+def _alike(common: Column, total: Column, similarity: float) -> Column:
+    """Whether sets of ``total`` elements together, ``common`` of them in both, reach the similarity."""
+    return common >= similarity * (total - common)
+
+
+def _checked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose full element sets reach the similarity."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("ea")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("eb")), "b")
             .select("a", "b", F.size(F.array_intersect("ea", "eb")).alias("common"), (F.size("ea") + F.size("eb")).alias("total")))
-    return both.where(F.col("common") >= similarity * (F.col("total") - F.col("common"))).select("a", "b")
+    return both.where(_alike(F.col("common"), F.col("total"), similarity)).select("a", "b")
+
+
+def _unsettled(shared: DataFrame, links: DataFrame, alike: DataFrame) -> DataFrame:
+    """Members of buckets in which some member is unlike the centre, so that it may be like another member."""
+    pairs = links.where("members > 2").select("key", F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+    buckets = stored(pairs.join(alike, ["a", "b"], "left_anti").select("key").distinct(), "unsettled-buckets")
+    return shared.join(buckets, "key").select(F.col("node").alias("doc_id")).distinct()
+
+
+def _rarest(sets: DataFrame, similarity: float) -> DataFrame:
+    """So many of each set's rarest elements that two sets of the similarity have one of them in common.
+
+    Columns: key (the element), node, size (of the set) and rest (elements from this one on, in order of rarity).
+    Rarity is counted by slots of elements: any order that all sets share finds the same pairs, and this
+    one keeps what a crowd has in common out of the keys.
+    """
+    spark = sets.sparkSession
+    slots = (sets.select(F.explode("elements").alias("element")).groupBy(F.col("element").bitwiseAND(F.lit(SLOTS - 1)).alias("slot"))
+             .count().toPandas())
+    counts = np.zeros(SLOTS, np.int64)
+    counts[slots["slot"]] = slots["count"]
+    shared = spark.sparkContext.broadcast(counts)
+
+    def start():
+        counts = shared.value
+
+        def work(batch: pa.RecordBatch) -> dict:
+            elements = batch.column(1).flatten().to_numpy()
+            sizes = batch.column(1).value_lengths().to_numpy()
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            elements = elements[np.lexsort((elements, counts[elements & (SLOTS - 1)], owner))]
+            rest = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(elements))
+            kept = rest >= np.ceil(similarity * sizes - 1e-6)[owner]
+            return {"key": pa.array(elements[kept]), "node": batch.column(0).take(pa.array(owner[kept])),
+                    "size": pa.array(sizes[owner[kept]].astype(np.int32)), "rest": pa.array(rest[kept].astype(np.int32))}
+
+        return work
+
+    return map_batches(sets, start, "key int, node long, size int, rest int")
+
+
+def _rare_pairs(sets: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) that may reach the similarity and are not in one class yet, by the rare elements they share.
+
+    At the first element that two sets share in order of rarity, the rest of either bounds what they
+    have in common. Members of a frequent key are dealt to many tasks.
+    """
+    label = F.coalesce("component", "node").alias("label")
+    keys = stored(_rarest(sets, similarity).join(classes, "node", "left").select("key", "node", "size", "rest", label), "rare-elements")
+    several = (keys.groupBy("key").agg(F.count("*").alias("members"), F.min("label").alias("low"), F.max("label").alias("high"))
+               .where("low < high").select("key", F.ceil(F.col("members") / DEALT).cast("int").alias("parts")))
+    keys = stored(keys.join(several, "key"), "rare-shared")
+    side = lambda name, part: keys.select("key", part.alias("part"), *[F.col(c).alias(f"{c}_{name}") for c in ("node", "size", "rest", "label")])
+    both = (side("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .join(side("b", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")), ["key", "part"]))
+    near = _alike(F.least("rest_a", "rest_b"), F.col("size_a") + F.col("size_b"), similarity)
+    return both.where((F.col("label_a") < F.col("label_b")) & near).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, repeats: bool = False) -> DataFrame:
@@ -273,11 +314,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, repe
                         .where("signature is not null").dropDuplicates(["doc_id"]), "signatures")
     shared, links = _star_links(signatures.select(F.explode("keys").alias("key"), F.col("doc_id").alias("node")), "bands")
     links = stored(links, "band-links")
-    agreement = stored(_agreement(_distinct_pairs(links), signatures), "agreement")
-    _, fine = _star_links(_refined_keys(shared, links, agreement, signatures), "fine")
-    more = _agreement(_distinct_pairs(fine).join(agreement, ["a", "b"], "left_anti"), signatures)
-    pairs = stored(agreement.union(more).where(F.col("agreement") >= LEAST_AGREEMENT).select("a", "b"), "candidates")
-    classes = connected_components(stored(_checked(pairs, docs, similarity, repeats), "links"))
+    agreement = _agreement(_distinct_pairs(links), signatures)
+    pairs = stored(agreement.where(F.col("agreement") >= LEAST_AGREEMENT).select("a", "b"), "candidates")
+    involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    alike = stored(_checked(pairs, stored(_element_sets(involved, docs, repeats), "element-sets"), similarity), "links")
+    classes = connected_components(alike)
+    sets = stored(_element_sets(stored(_unsettled(shared, links, alike), "unsettled"), docs, repeats), "unsettled-sets")
+    more = stored(_checked(stored(_rare_pairs(sets, classes, similarity), "rare-pairs"), sets, similarity), "rare-links")
+    classes = connected_components(alike.union(more))
     classes = stored(contents.join(classes, contents.original == classes.node, "left")
                      .select("content", F.coalesce("component", "original").alias("class_id"), "n_copies"), "classes")
     return sketches.select("doc_id", "content").join(classes, "content").select("doc_id", "class_id", "n_copies")

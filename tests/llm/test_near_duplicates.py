@@ -45,6 +45,17 @@ def test_classes_match_all_pairs(table, prose):
     assert got == _brute_classes(rows)
 
 
+def test_pairs_within_a_crowd_of_templated_pages_are_found(table, prose):
+    template = prose(190)
+    rows = []
+    for i in range(0, 400, 2):  # pages of one template are 0.76 alike, the two of a pair 0.83
+        own = prose(10)
+        rows += [(i, f"{template} {own} {prose(20)}"), (i + 1, f"{template} {own} {prose(20)}")]
+    expected = _brute_classes(rows)
+    assert len(set(expected.values())) == 200
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(table(rows)).collect()} == expected
+
+
 def test_one_document_of_each_class_stays(table, prose):
     text = prose(50)
     docs = table([(3, text), (1, text), (2, text.upper()), (9, prose(50)), (None, text)])
