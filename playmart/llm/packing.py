@@ -69,17 +69,17 @@ class TextTokenizer:
         return {t: i for t, i in content["model"]["vocab"].items() if t not in special}
 
     def _piece(self, piece: str) -> list[int]:
-        if piece.startswith("\n^"):  # the start of a text, which no space precedes
-            if piece[-1:].isspace():
+        if piece.startswith(" "):  # the start of a text, which no space precedes; no other piece holds a space
+            if piece[1:] and piece[-1].isspace():
                 raise _Spaced
-            return self.encode(piece[2:])
+            return self.encode(piece[1:])
         if not piece or piece[0].isspace() or piece[-1].isspace():
             raise _Spaced
         return self.encode(" " + piece)
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids per text."""
-        pieces = [("\n^" + text).split(" ") for text in texts]
+        pieces = [[" " + first, *others] for first, *others in (text.split(" ") for text in texts)]
         try:
             return self.table.spread(pieces)
         except _Spaced:

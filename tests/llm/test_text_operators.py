@@ -146,7 +146,7 @@ def test_tokens_equal_the_whole_text_tokenizer(vocabulary_file):
 
     whole = Tokenizer.from_file(vocabulary_file)
     whole.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-    texts = ["ab ab", " ab", "ab ", "a  b", "\n^ a", "don't é ab\nab", "", " ", "a  b", "\tx y"]
+    texts = ["ab ab", " ab", "ab ", "a  b", "\n^ a", "x \n^y", "ab \n^ ab", "don't é ab\nab", "", " ", "a  b", "\tx y"]
     ids, counts = packing.TextTokenizer(packing.TextTokenizer.vocabulary(vocabulary_file))(texts)
     expected = [whole.encode(t).ids for t in texts]
     assert counts.tolist() == [len(e) for e in expected] and ids.tolist() == sum(expected, [])
