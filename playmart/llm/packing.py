@@ -12,6 +12,7 @@ number among the pieces of its length.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import numpy as np
@@ -48,25 +49,30 @@ def _byte_characters() -> dict[str, int]:
 class TextTokenizer:
     """Token ids of texts by a byte-level BPE vocabulary file (JSON), each distinct word tokenised once.
 
-    Special tokens' strings in a text are ordinary text. A single space between
+    Where a text holds the string of one of the file's added tokens, that token's id stands for it. A single space between
     two other characters always begins a new token, so the pieces between such spaces are
-    tokenised apart; texts with other white space next to a space are tokenised whole.
+    tokenised apart; texts with added tokens or with other white space next to a space are tokenised whole.
     """
 
     PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    def __init__(self, vocabulary: dict[str, int]):
+    def __init__(self, vocabulary: tuple[dict[str, int], dict[str, int]]):
+        vocabulary, self.added = vocabulary
+        self.cut = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True))) or '(?!)'})")
         of = _byte_characters()
         ranks = {bytes(of[c] for c in token): i for token, i in vocabulary.items() if all(c in of for c in token)}
         self.encode = tiktoken.Encoding("text", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.table = PieceTable(self._piece, "I")
 
     @staticmethod
-    def vocabulary(path: str) -> dict[str, int]:
+    def vocabulary(path: str) -> tuple[dict[str, int], dict[str, int]]:
+        """The ids of the file's ordinary tokens, and those of its added tokens."""
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        special = {t["content"] for t in content.get("added_tokens", ())}
-        return {t: i for t, i in content["model"]["vocab"].items() if t not in special}
+        added = {t["content"]: t["id"] for t in content.get("added_tokens", ())}
+        if any(t.get(rule) for t in content.get("added_tokens", ()) for rule in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that depend on the characters around them are not supported")
+        return {t: i for t, i in content["model"]["vocab"].items() if t not in added}, added
 
     def _piece(self, piece: str) -> list[int]:
         if piece.startswith(" "):  # the start of a text, which no space precedes; no other piece holds a space
@@ -79,15 +85,17 @@ class TextTokenizer:
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids per text."""
-        pieces = [[" " + first, *others] for first, *others in (text.split(" ") for text in texts)]
-        try:
-            return self.table.spread(pieces)
-        except _Spaced:
-            pass
+        if not any(map(self.cut.search, texts)):
+            pieces = [[" " + first, *others] for first, *others in (text.split(" ") for text in texts)]
+            try:
+                return self.table.spread(pieces)
+            except _Spaced:
+                pass
         if len(texts) > 1:
             parts = [self([text]) for text in texts]
             return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
-        ids = np.array(self.encode(texts[0]), np.uint32)
+        parts = self.cut.split(texts[0])  # every second one is an added token
+        ids = np.array([i for n, part in enumerate(parts) for i in ([self.added[part]] if n % 2 else self.encode(part))], np.uint32)
         return ids, np.array([len(ids)])
 
 

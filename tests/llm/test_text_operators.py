@@ -122,7 +122,9 @@ def vocabulary_file(tmp_path_factory):
     letters = {chr(b) if 33 <= b < 127 else c: i for i, (b, c) in enumerate(sorted((b, c) for c, b in packing._byte_characters().items()))}
     tokens = {**letters, "ab": 256, "Ġab": 257}
     path = tmp_path_factory.mktemp("vocabulary") / "small.json"
-    path.write_text(json.dumps({"model": {"type": "BPE", "vocab": tokens, "merges": ["a b", "Ġ ab"]}, "added_tokens": []}))
+    path.write_text(json.dumps({"model": {"type": "BPE", "vocab": tokens, "merges": ["a b", "Ġ ab"]},
+                                "added_tokens": [{"id": 258, "content": "<|end|>", "single_word": False, "lstrip": False, "rstrip": False,
+                                                  "normalized": False, "special": True}]}))
     return str(path)
 
 
@@ -146,9 +148,10 @@ def test_tokens_equal_the_whole_text_tokenizer(vocabulary_file):
 
     whole = Tokenizer.from_file(vocabulary_file)
     whole.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-    texts = ["ab ab", " ab", "ab ", "a  b", "\n^ a", "x \n^y", "ab \n^ ab", "don't é ab\nab", "", " ", "a  b", "\tx y"]
+    texts = ["ab ab", " ab", "ab ", "a  b", "\n^ a", "x \n^y", "ab \n^ ab", "ab <|end|> ab<|end|>", "<|end|>", "don't é ab\nab", "", " ", "a  b", "\tx y"]
     ids, counts = packing.TextTokenizer(packing.TextTokenizer.vocabulary(vocabulary_file))(texts)
-    expected = [whole.encode(t).ids for t in texts]
+    expected = [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    assert 258 in ids
     assert counts.tolist() == [len(e) for e in expected] and ids.tolist() == sum(expected, [])
 
 
