@@ -76,6 +76,17 @@ def test_learned_detector_adds_spans_and_keeps_the_rules(table, prose):
     assert personal_data.learn_detector(table([])) == personal_data.Detector()
 
 
+def test_national_numbers_and_written_out_addresses_are_redacted(table, prose):
+    # Made-up numbers and addresses; most are in the usual form, as in real text.
+    usual = [(i, f"{prose(3)} +1 (988) 555-{1000 + i} {prose(3)} joe{i}@mail{i}.example {prose(3)} {4111111111110000 + i} {prose(2)} 12 345 {100 + i}")
+             for i in range(200)]
+    other = [(1000 + i, f"{prose(3)} {555 + i}-{223 + i}-4567. {prose(3)} jane{i} (at) example{i} (dot) com. Then {prose(3)}") for i in range(20)]
+    docs = table(usual + other)
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs, personal_data.learn_detector(docs)).collect()}
+    for i, text in other:
+        assert re.fullmatch(r"[a-z ]+ \[phone\]\. [a-z ]+ \[email\]\. Then [a-z ]+", clean[i]), (text, clean[i])
+
+
 def test_toxicity_learns_words_and_sees_through_disguise(spark, table, prose):
     # "zorvik" stands for an insult that no list holds.
     rows = [(i, prose(20) + (" zorvik" if i % 4 == 0 else "") + " " + prose(10)) for i in range(400)]
