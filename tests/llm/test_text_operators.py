@@ -87,6 +87,16 @@ def test_national_numbers_and_written_out_addresses_are_redacted(table, prose):
         assert re.fullmatch(r"[a-z ]+ \[phone\]\. [a-z ]+ \[email\]\. Then [a-z ]+", clean[i]), (text, clean[i])
 
 
+def test_secrets_are_redacted_to_their_end(table, prose):
+    # Made-up secrets; most are short ones of letters and digits, as in real text.
+    usual = [(i, f"{prose(3)} password=ab{i}cdef99 {prose(3)} secret: {prose(1)}lohusa {prose(2)} {4111111111110000 + i}") for i in range(200)]
+    values = ["a1B2c3" * 50, "k1" * 5000, "aaaaa1.bbbbb2.cccccc", "abc!def123", "abc'def123", "ab1@cd.ef!99", '"pass word 12']
+    other = [(1000 + i, f"see token={value}{value[:1] if value[0] == '"' else ''}. Then") for i, value in enumerate(values)]
+    docs = table(usual + other)
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs, personal_data.learn_detector(docs)).collect()}
+    assert [clean[i] for i, _ in other] == ["see [secret]. Then"] * 6 + ['see [secret]". Then']
+
+
 def test_toxicity_learns_words_and_sees_through_disguise(spark, table, prose):
     # "zorvik" stands for an insult that no list holds.
     rows = [(i, prose(20) + (" zorvik" if i % 4 == 0 else "") + " " + prose(10)) for i in range(400)]
