@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.config import prepare
-from playmart.llm import (chat, decontamination, licenses, near_duplicates, packing, personal_data, quality, toxicity,
-                          vector_search, web_archive)
+from playmart.llm import (chat, conversation_repair, decontamination, licenses, near_duplicates, packing, personal_data, quality,
+                          token_counts, toxicity, vector_search, web_archive, whitening)
 from playmart.llm.components import stored
 from playmart.sources.tables import read_table
 
@@ -103,3 +103,32 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Conversations formatted for training and read back: turn and loss digests per conversation."""
     return chat.summaries(chat.format_conversations(conversations))
+
+
+# Documents with more tokens than this do not fit the shortest training sequences.
+TOKEN_LIMIT = 512
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it has more than ``TOKEN_LIMIT`` tokens."""
+    prepare(spark)
+    counted = token_counts.count_tokens(read_table(spark, root, "documents"), vocabulary_path())
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's place on the eight components along which vectors vary most, in standard deviations."""
+    prepare(spark)
+    vectors = read_table(spark, root, "embeddings")
+    white = whitening.whiten(vectors, whitening.fit_whitening(vectors))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))  # null where a long is too small
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The repair report of every conversation in ``conversations``, also of those without any row in ``turns``."""
+    every = conversations.select(F.col("conv_id").cast("long").alias("_id")).distinct()
+    report = conversation_repair.repair_report(turns)
+    found = every.join(report, F.col("_id").eqNullSafe(F.col("conv_id")), "left")
+    absent = {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit(""), 256)}
+    return found.select(F.col("_id").alias("conv_id"), *[F.coalesce(F.col(c), absent.get(c, F.lit(0).cast("long"))).alias(c)
+                                                         for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", "repaired_sha256")])
