@@ -8,6 +8,7 @@ from playmart.functions.columns import (
     null_safe_differs,
     platform,
     round6,
+    row_digest,
     surrogate_key,
     time_parts,
     utc_date,
@@ -21,6 +22,7 @@ __all__ = [
     "null_safe_differs",
     "platform",
     "round6",
+    "row_digest",
     "surrogate_key",
     "time_parts",
     "utc_date",

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Open end of a validity interval.
@@ -33,12 +34,23 @@ def surrogate_key(*cols: Column | str) -> Column:
     separator inside a value can make two tuples collide. The MD5 of that
     text is the key.
     """
+    return F.md5(_joined(cols))
+
+
+def _joined(cols: Sequence[Column | str]) -> Column:
     parts = []
     for c in cols:
         text = _col(c).cast("string")
         parts.append(F.when(text.isNull(), F.lit("N"))
                      .otherwise(F.concat(F.lit("S"), F.octet_length(text).cast("string"), F.lit(":"), text)))
-    return F.md5(F.concat(*parts))
+    return F.concat(*parts)
+
+
+def row_digest(df: DataFrame) -> Column:
+    """32 bytes that are equal for equal rows of ``df``, NULL being equal to NULL, to shuffle in place of whole rows."""
+    # Adding 0 turns a negative zero, which equals zero, into the same text.
+    cols = [F.col(f"`{name}`") + F.lit(0).cast(kind) if kind in ("double", "float") else F.col(f"`{name}`") for name, kind in df.dtypes]
+    return F.unhex(F.sha2(_joined(cols), 256))
 
 
 def round6(c: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.config import prepare, work_dir
 from playmart.schemas import AUTH, LISTEN, PAGE_VIEW, TOPICS
-from playmart.sources.storage import overwrite_table
+from playmart.sources.storage import is_folder, overwrite_table
 from playmart.sources.tables import read_table
 from playmart.sources.wire import decode_records, event_time, kafka_records, quarantine_reason, stored_records, value_text
 from playmart.streaming.ingest import (
@@ -27,8 +27,9 @@ RECORDS_FILE = "wire_messages.parquet"
 
 
 def replay_records(spark: SparkSession, root: str) -> DataFrame:
-    """Stored broker records of ``root`` as a stream."""
-    return stored_records(spark, root, RECORDS_FILE)
+    """Stored broker records of ``root`` as a stream; where the table is a folder, files that arrive later too."""
+    table = f"{root.rstrip('/')}/{RECORDS_FILE}"
+    return stored_records(spark, table) if is_folder(spark, table) else stored_records(spark, root, RECORDS_FILE)
 
 
 def ingest_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.config import prepare, work_dir
 from playmart.jobs.lake import replay_records
 from playmart.sources.tables import read_table, table_stream
-from playmart.streaming import live
+from playmart.sources.wire import RECORD_SCHEMA, value_text
+from playmart.streaming import keyed, live
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -32,13 +33,28 @@ def stream_dedup_redelivered(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct payload per topic once, with its first copy and number of copies."""
     out, cp = _paths(spark, "dedup")
     records = replay_records(spark, root)
-    first = live.start_first_deliveries(records, f"{out}/first", f"{cp}/first", available_now=True)
+    first = keyed.start_first_deliveries(records, f"{out}/first", f"{cp}/first", available_now=True)
     copies = live.start_payload_copies(records, f"{out}/copies", f"{cp}/copies", available_now=True)
     first.awaitTermination()
     copies.awaitTermination()
     return live.payload_copies_result(spark, f"{out}/copies")
 
 
+def stream_dedup_first_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct payload per topic once, as it was first delivered."""
+    out, cp = _paths(spark, "first_deliveries")
+    keyed.start_first_deliveries(replay_records(spark, root), out, cp, available_now=True).awaitTermination()
+    return spark.read.schema(RECORD_SCHEMA).parquet(out).select("topic", "topic_partition", "topic_offset", "msg_ts", value_text("value").alias("value_text"))
+
+
+def stream_login_to_first_play(spark: SparkSession, root: str) -> DataFrame:
+    """Each session's wait from its first successful login to its first song."""
+    out, cp = _paths(spark, "first_songs")
+    keyed.start_login_to_first_play(table_stream(spark, root, "auth_events"), table_stream(spark, root, "listen_events"), out, cp,
+                                    available_now=True).awaitTermination()
+    return keyed.login_to_first_play_result(spark, out)
+
+
 def stream_session_windows(spark: SparkSession, root: str) -> DataFrame:
     """Per-user activity sessions split by 30 minutes of silence."""
     out, cp = _paths(spark, "sessions")

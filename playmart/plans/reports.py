@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions import clean_name, platform
+from playmart.functions import clean_name, platform, row_digest
+from playmart.operators.joins import broadcast_if_bounded
 from playmart.plans.star import trim_state_codes
 
 
@@ -159,7 +160,7 @@ def unresolved_plays(fact: DataFrame) -> DataFrame:
 def unknown_states_report(listens: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Region codes in plays that the lookup lacks (NULL included), with plays, users, cities."""
     codes = trim_state_codes(state_codes).select(F.col("state_code").alias("_code")).distinct()
-    misses = listens.join(F.broadcast(codes), listens["state"] == codes["_code"], "left_anti")
+    misses = listens.join(broadcast_if_bounded(codes), listens["state"] == codes["_code"], "left_anti")
     return (misses.groupBy("state")
             .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("users"),
                  F.count_distinct("city").alias("cities")))
@@ -189,9 +190,10 @@ def catalogue_conflicts(songs: DataFrame) -> DataFrame:
 
 
 def duplicate_rows_by_day(table: DataFrame, table_name: str) -> DataFrame:
-    """Rows, distinct rows and repeats per UTC date of one event table."""
-    groups = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (groups.groupBy(F.to_date("ts").alias("event_date"))
+    """Rows, distinct rows and repeats per UTC date of one event table; only dates and digests of rows are shuffled."""
+    groups = (table.select(F.to_date("ts").alias("event_date"), row_digest(table).alias("_row"))
+              .groupBy("event_date", "_row").agg(F.count(F.lit(1)).alias("_n")))
+    return (groups.groupBy("event_date")
             .agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .select(F.lit(table_name).alias("table_name"), "event_date", "rows", "distinct_rows",
                     (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows")))

@@ -140,8 +140,7 @@ def trim_state_codes(state_codes: DataFrame) -> DataFrame:
 
 def location_places(listens: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Distinct listening places with region names; misses read 'NA'."""
-    states = broadcast_if_bounded(trim_state_codes(state_codes)
-                                  .withColumnRenamed("state_code", "_code"))
+    states = broadcast_if_bounded(region_names(state_codes))
     places = listens.select("city", "state", round6("lat").alias("latitude"),
                             round6("lon").alias("longitude"))
     return (places.join(states, places["state"] == states["_code"], "left")
@@ -175,9 +174,12 @@ def dim_location(listens: DataFrame, state_codes: DataFrame) -> DataFrame:
 
 
 def region_names(state_codes: DataFrame) -> DataFrame:
-    """Distinct trimmed region codes with their names, for looking up the region of a play."""
-    return trim_state_codes(state_codes).select(
-        F.col("state_code").alias("_code"), F.coalesce("state_name", F.lit(UNKNOWN_TEXT)).alias("state_name")).distinct()
+    """Each trimmed region code once, with its name, for looking up the region of a play.
+
+    Codes may become equal by trimming; the first name in order then stands for all, so that no play is counted twice.
+    """
+    return (trim_state_codes(state_codes).groupBy(F.col("state_code").alias("_code"))
+            .agg(F.coalesce(F.min("state_name"), F.lit(UNKNOWN_TEXT)).alias("state_name")))
 
 
 # ---------------------------------------------------------------- calendar

@@ -149,27 +149,14 @@ def session_windows_result(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- deduplication and counts
 
-def start_first_deliveries(records: DataFrame, out: str, checkpoint: str, lateness: str | None = None,
-                           available_now: bool = False, trigger: str = "1 minute") -> StreamingQuery:
-    """Emit each (topic, payload) once, when it first arrives."""
-    rows = records.where(F.col("value").isNotNull())
-    if lateness:
-        first = rows.withWatermark("msg_ts", lateness).dropDuplicatesWithinWatermark(["topic", "value"])
-    else:
-        first = rows.dropDuplicates(["topic", "value"])
-    w = (first.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
-    return w.start(out)
-
-
 def start_payload_copies(records: DataFrame, out: str, checkpoint: str, available_now: bool = False,
                          trigger: str = "1 minute") -> StreamingQuery:
     """Per (topic, payload): its earliest copy by (partition, offset) and the number of copies."""
     rows = records.where(F.col("value").isNotNull())
-    agg = (rows.groupBy("topic", "value")
-           .agg(F.min(F.struct("topic_partition", "topic_offset", "msg_ts")).alias("first"),
+    agg = (rows.groupBy("topic", F.sha2("value", 256).alias("payload_hash"))
+           .agg(F.min(F.struct("topic_partition", "topic_offset", "msg_ts", "value")).alias("first"),
                 F.count(F.lit(1)).alias("copies"))
-           .select("topic", F.sha2("value", 256).alias("payload_hash"), "value",
+           .select("topic", "payload_hash", F.col("first.value").alias("value"),
                    F.col("first.topic_partition").alias("topic_partition"),
                    F.col("first.topic_offset").alias("topic_offset"),
                    F.col("first.msg_ts").alias("msg_ts"), "copies"))
@@ -177,7 +164,7 @@ def start_payload_copies(records: DataFrame, out: str, checkpoint: str, availabl
 
 
 def payload_copies_result(spark: SparkSession, out: str) -> DataFrame:
-    current = latest(read_changelog(spark, out, PAYLOADS), ["topic", "payload_hash", "value"])
+    current = latest(read_changelog(spark, out, PAYLOADS), ["topic", "payload_hash"])
     return current.select("topic", "topic_partition", "topic_offset", "msg_ts",
                           value_text("value").alias("value_text"), "copies")
 

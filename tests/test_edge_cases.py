@@ -185,3 +185,15 @@ def test_event_schema_types():
     schema = event_schema(LISTEN)
     assert isinstance(schema["user_id"].dataType, T.LongType)
     assert isinstance(schema["ts"].dataType, T.TimestampType)
+
+
+def test_region_codes_equal_after_trimming_count_a_play_once(spark, sf001):
+    listens = spark.read.parquet(f"{sf001}/listen_events.parquet")
+    songs = spark.read.parquet(f"{sf001}/songs.parquet")
+    codes = spark.createDataFrame([("CA", "West"), ("CA ", "Coast"), (" CA", None)], "state_code string, state_name string")
+    resolved = star.resolve_plays(listens, star.star_inputs(listens, songs, codes))
+    assert resolved.count() == listens.count()
+    places = star.dim_location(listens, codes)
+    assert {r["state_name"] for r in places.where("state_code = 'CA'").collect()} == {"Coast"}
+    missing = resolved.where("location_key is not null").join(places, "location_key", "left_anti")
+    assert missing.isEmpty()

@@ -5,7 +5,7 @@ The plays are made up for the test.
 
 import datetime as dt
 
-from playmart.streaming import live
+from playmart.streaming import keyed, live
 
 UTC = dt.timezone.utc
 SCHEMA = "user_id long, ts timestamp, level string"
@@ -59,7 +59,7 @@ def test_bounded_modes_agree_with_exact_ones(spark, sf001, tmp_path):
 
     records = replay_records(spark, sf001)
     first, cp = str(tmp_path / "first"), str(tmp_path / "first_cp")
-    live.start_first_deliveries(records, first, cp, lateness="30 days", available_now=True).awaitTermination()
+    keyed.start_first_deliveries(records, first, cp, lateness="30 days", available_now=True).awaitTermination()
     firsts = spark.read.parquet(first)
     distinct = records.sparkSession.read.parquet(f"{sf001}/wire_messages.parquet") \
         .where("value IS NOT NULL").select("topic", "value").distinct().count()

@@ -10,6 +10,8 @@ from tests.helpers import assert_same, duck
 QUERIES = {
     "stream_plays_per_window": live.stream_plays_per_window,
     "stream_dedup_redelivered": live.stream_dedup_redelivered,
+    "stream_dedup_first_delivery": live.stream_dedup_first_delivery,
+    "stream_login_to_first_play": live.stream_login_to_first_play,
     "stream_session_windows": live.stream_session_windows,
     "stream_active_users_sliding": live.stream_active_users_sliding,
     "stream_level_changes": live.stream_level_changes,
