@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     # Spark 4.1 may skip the shuffle after a union whose sides are partitioned alike. Where such a plan
     # also reuses a shuffle, rows go missing, as a merge of user versions showed.
     "spark.sql.unionOutputPartitioning": "false",
+    # JSON objects that repeat a name are still read where a job looks at values of unknown shape.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Streaming state (windows, sessions, deduplication, per-user level history) lives in

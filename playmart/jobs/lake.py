@@ -14,7 +14,7 @@ from playmart.config import prepare, work_dir
 from playmart.schemas import AUTH, LISTEN, PAGE_VIEW, TOPICS
 from playmart.sources.storage import is_folder, overwrite_table
 from playmart.sources.tables import read_table
-from playmart.sources.wire import decode_records, event_time, kafka_records, quarantine_reason, stored_records, value_text
+from playmart.sources.wire import decode_records, event_time, field_types, kafka_records, quarantine_reason, stored_records, value_text
 from playmart.streaming.ingest import (
     SMOKE_TRIGGER,
     await_side_by_side,
@@ -115,3 +115,9 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count(F.when(F.to_date("msg_ts") > F.to_date("ts"), 1)).alias("late_records"),
                  F.max(F.unix_millis("msg_ts") - F.unix_millis("ts")).alias("max_delay_ms")))
+
+
+def wire_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """JSON fields and value types of each topic's records, how often and since when."""
+    prepare(spark)
+    return field_types(read_table(spark, root, "wire_messages"))

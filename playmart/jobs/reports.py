@@ -100,3 +100,18 @@ def lake_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 def ad_exposure_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily ad load by subscription level."""
     return reports.ad_exposure_daily(_t(spark, root, "page_view_events"))
+
+
+def peak_concurrent_plays_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The greatest number of songs playing at one moment of each day."""
+    return reports.peak_concurrent_plays(_t(spark, root, "listen_events"))
+
+
+def reconcile_plays_with_page_views(spark: SparkSession, root: str) -> DataFrame:
+    """Plays that either topic lacks, and plays on which the two disagree, per day."""
+    return reports.reconcile_plays(_t(spark, root, "listen_events"), _t(spark, root, "page_view_events"))
+
+
+def unlisted_songs_report(spark: SparkSession, root: str) -> DataFrame:
+    """Played songs missing from the catalogue, with the entry probably meant."""
+    return reports.unlisted_songs(_t(spark, root, "listen_events"), _t(spark, root, "songs"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import clean_name, platform, row_digest
 from playmart.operators.joins import broadcast_if_bounded
+from playmart.operators.running import running_totals
 from playmart.plans.star import trim_state_codes
 
 
@@ -238,3 +239,72 @@ def ad_exposure_daily(page_views: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("ads") > 0, 1)).alias("users_with_ads"),
                  F.sum("plays").cast("long").alias("plays"))
             .withColumn("ads_per_play", F.when(F.col("plays") > 0, F.col("ads") / F.col("plays"))))
+
+
+# ---------------------------------------------------------------- load on the service
+
+# A play recorded as longer than this many seconds (a thousand years) counts as that long.
+_LONGEST_PLAY = 3.2e10
+
+
+def peak_concurrent_plays(listens: DataFrame) -> DataFrame:
+    """Per UTC date, the greatest number of songs playing at a moment when one starts, and the first such moment.
+
+    Repeated rows count once. Each play adds one at its start and takes one away at its end; the running total of these
+    changes is the number of songs playing, those from earlier dates included. Plays without a positive, finite duration are left out.
+    """
+    sound = F.col("duration").isNotNull() & (F.col("duration") > 0) & ~F.isnan("duration") & (F.col("duration") != float("inf"))
+    starts = F.unix_micros("ts")
+    length = F.round(F.least(F.col("duration"), F.lit(_LONGEST_PLAY)) * 1_000_000).cast("long")
+    plays = (listens.withColumn("_row", row_digest(listens)).where(sound)
+             .select("_row", starts.alias("from"), (starts + F.greatest(length, F.lit(1))).alias("until")).distinct())
+    changes = (plays.select(F.explode(F.array(F.struct(F.col("from").alias("at"), F.lit(1).alias("change")),
+                                              F.struct(F.col("until").alias("at"), F.lit(-1).alias("change")))).alias("c"))
+               .groupBy(F.col("c.at").alias("at"))
+               .agg(F.sum("c.change").alias("change"), F.max(F.col("c.change") > 0).alias("starts")))
+    at_starts = running_totals(changes).where("starts")
+    peak = F.max(F.struct("total", (-F.col("at")).alias("first"))).alias("peak")
+    return (at_starts.groupBy(F.to_date(F.timestamp_micros("at")).alias("play_date")).agg(peak)
+            .select("play_date", F.col("peak.total").cast("long").alias("peak_plays"), F.timestamp_micros(-F.col("peak.first")).alias("peak_ts")))
+
+
+# ---------------------------------------------------------------- the topics against each other and the catalogue
+
+EVENT_IDENTITY = ("session_id", "item_in_session", "ts")
+PLAY_DETAILS = ("user_id", "level", "state", "artist", "song", "duration")
+
+
+def reconcile_plays(listens: DataFrame, page_views: DataFrame) -> DataFrame:
+    """Per UTC date: plays found in both topics, in one alone, and in both but never with the same details.
+
+    An event is a distinct (session_id, item_in_session, ts), NULL equal to NULL. Two groupings of both tables together take the place of
+    a full outer join, which would need one task for all rows with a NULL in their identity.
+    """
+    side = lambda df, name: df.select(*EVENT_IDENTITY, row_digest(df.select(*PLAY_DETAILS)).alias("_details"), F.lit(name == "listens").alias("_listen"))
+    both = side(listens, "listens").unionByName(side(page_views.where(F.col("page") == "NextSong"), "page_views"))
+    one = lambda wanted: F.max(F.col("_listen") == F.lit(wanted))
+    by_details = both.groupBy(*EVENT_IDENTITY, "_details").agg(one(True).alias("_in_listens"), one(False).alias("_in_views"))
+    events = by_details.groupBy(*EVENT_IDENTITY).agg(F.max("_in_listens").alias("listen"), F.max("_in_views").alias("view"),
+                                                     F.max(F.col("_in_listens") & F.col("_in_views")).alias("agree"))
+    count = lambda condition, name: F.count(F.when(condition, 1)).alias(name)
+    matched = F.col("listen") & F.col("view")
+    return events.groupBy(F.to_date("ts").alias("event_date")).agg(
+        count(matched, "matched"), count(~F.col("view"), "only_listens"), count(~F.col("listen"), "only_page_views"),
+        count(matched & ~F.col("agree"), "conflicting"))
+
+
+def unlisted_songs(listens: DataFrame, songs: DataFrame) -> DataFrame:
+    """Played songs that the catalogue lacks, with the lowest id of an entry that differs only in case or outer spaces.
+
+    Plays are counted per song before they meet the catalogue, so a popular song is one row by then.
+    """
+    per_user = (listens.where(F.col("artist").isNotNull() & F.col("song").isNotNull())
+                .groupBy(clean_name("artist").alias("artist"), "song", "user_id").agg(F.count(F.lit(1)).alias("n")))
+    played = per_user.groupBy("artist", "song").agg(F.sum("n").alias("plays"), F.count("user_id").alias("users"))
+    loose = lambda c: F.trim(F.lower(c))
+    entries = songs.select(clean_name("artist_name").alias("_artist"), F.col("title").alias("_title"), "song_id").dropna(subset=["_artist", "_title"])
+    listed = entries.select(F.col("_artist").alias("artist"), F.col("_title").alias("song"))
+    near = entries.groupBy(loose("_artist").alias("_artist"), loose("_title").alias("_title")).agg(F.min("song_id").alias("suggested_song_id"))
+    missing = played.join(listed, ["artist", "song"], "left_anti")
+    return (missing.join(near, (loose("artist") == F.col("_artist")) & (loose("song") == F.col("_title")), "left")
+            .select("artist", "song", "plays", "users", "suggested_song_id"))

@@ -8,7 +8,7 @@ only its raw text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,8 +162,8 @@ def decode_records(records: DataFrame) -> DataFrame:
     is_obj = is_json_object(F.col("_text"))
     schema = _union_schema()
     idx = _index(schema)
-    parsed = F.when(known & is_obj, _parse(F.col("_text"), schema))
-    p = staged.withColumns({"_obj": is_obj, "_p": parsed})
+    parsed = F.when(known & F.col("_obj"), _parse(F.col("_text"), schema))
+    p = staged.withColumn("_obj", is_obj).withColumn("_p", parsed)
 
     def get(wire: str) -> Column:
         return F.col("_p").getField(idx[wire])
@@ -203,3 +203,31 @@ def event_time(records: DataFrame) -> DataFrame:
     text = value_text("value")
     parsed = F.when(is_json_object(text), F.from_json(text, ts_only).getField("ts"))
     return records.withColumn("ts", epoch_millis_to_ts(parsed))
+
+
+# The JSON type behind each type that Spark reads from a value.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
+def field_types(records: DataFrame) -> DataFrame:
+    """Per topic, every field its records carry, with each type it was written with, how often, and when first and last.
+
+    Values are read without a schema, so fields unknown to the decoder are listed and a quoted number is a string. Fields are those of the
+    object itself, not of objects within it; a repeated name counts once per type. Values that are not JSON objects are left out.
+    """
+    text = value_text("value")
+    objects = (records.select("topic", "msg_ts", text.alias("_text")).withColumn("_obj", is_json_object(F.col("_text"))).where("_obj"))
+    fields = F.from_json("_text", "map<string,variant>", {"allowUnquotedControlChars": "true"})
+    names = F.create_map(*[F.lit(x) for pair in _JSON_TYPES.items() for x in pair])
+    read = lambda value: F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    typed = F.transform(F.map_entries(fields), lambda e: F.struct(
+        e["key"].alias("field"), F.when(e["value"].isNull(), "null").otherwise(F.coalesce(F.try_element_at(names, read(e["value"])), F.lit("number")))
+        .alias("json_type")))
+    # One entry without a name stands for the object itself, to count them in the same pass.
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type")))
+    seen = (objects.select("topic", "msg_ts", F.explode(F.concat(itself, F.array_distinct(typed))).alias("f"))
+            .groupBy("topic", "f.field", "f.json_type")
+            .agg(F.count(F.lit(1)).alias("records"), F.min("msg_ts").alias("first_msg_ts"), F.max("msg_ts").alias("last_msg_ts")))
+    total = F.max(F.when(F.col("field").isNull(), F.col("records"))).over(Window.partitionBy("topic"))
+    return (seen.withColumn("share", F.col("records") / total).where(F.col("field").isNotNull())
+            .select("topic", "field", "json_type", "records", "share", "first_msg_ts", "last_msg_ts"))

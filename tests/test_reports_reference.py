@@ -15,6 +15,9 @@ QUERIES = {
     "session_summary": reports.session_summary,
     "song_transitions": reports.song_transitions,
     "page_funnel": reports.page_funnel,
+    "peak_concurrent_plays_daily": reports.peak_concurrent_plays_daily,
+    "reconcile_plays_with_page_views": reports.reconcile_plays_with_page_views,
+    "unlisted_songs_report": reports.unlisted_songs_report,
     "page_status_summary": reports.page_status_summary,
     "auth_failure_summary": reports.auth_failure_summary,
     "churned_users": reports.churned_users,
