@@ -1,13 +1,13 @@
 """Toxicity scores from a weighted lexicon, matched by an Aho-Corasick automaton.
 
 Texts are lower-cased and folded first: letters of other scripts that look
-Latin, and digits and signs that stand for letters, become those letters. An
-entry matches at the start of a word. A match inside an exception phrase
+Latin, and digits and signs that stand for letters, become those letters. A match inside an exception phrase
 ("class clown") doesn't count. The weighted matches, and their density over the text's words, go
 through a logistic curve.
 
-A small list of insults is built in. ``learn_lexicon`` adds the word beginnings that
-mark toxic texts in a labelled sample and sets all weights from it.
+A small list of insults is built in. They match as whole words with their usual endings; those that describe things
+as well ("ugly weather") only where a person is addressed or spoken of just before. ``learn_lexicon`` adds the word beginnings that
+mark toxic texts in a labelled sample, each as long as its toxic words allow, and sets all weights from the sample.
 """
 
 from __future__ import annotations
@@ -35,6 +35,11 @@ INSULTS = (
     "freak", "garbage", "idiot", "imbecile", "jerk", "loser", "lunatic", "moron", "pathetic", "pig", "psycho",
     "scum", "stupid", "trash", "ugly", "vermin", "worthless",
 )
+# Those of them that say something about things too, and the words before them that aim them at a person.
+DESCRIPTIONS = ("degenerate", "disgusting", "freak", "garbage", "pathetic", "stupid", "trash", "ugly", "worthless")
+_AIMED = re.compile(r"\b(you|your|youre|u|ur|he|hes|she|shes|they|theyre|him|her|them|such an?|what an?)\W+(\w+\W+){0,2}$")
+# What may follow a built-in insult within its word.
+ENDINGS = ("", "s", "es", "ly", "ish", "ic", "ity")
 # Phrases in which such a word insults nobody.
 EXCEPTIONS = (
     "circus clown", "class clown", "clown fish", "garbage collection", "garbage collector", "guinea pig",
@@ -49,8 +54,10 @@ THRESHOLD = 0.3
 # Labelled documents that the lexicon is learned from, at most.
 SAMPLE_ROWS = 20_000
 # A stem must occur in so many toxic documents of the sample, and so many times as often as in the others.
-MIN_DOCUMENTS, MIN_LIFT, MAX_STEMS = 5, 5.0, 400
-STEM_SIZES = (4, 5, 6)
+MIN_DOCUMENTS, MIN_LIFT, MAX_STEMS = 5, 5.0, 1000
+STEM_SIZES = range(4, 13)
+# A stem is lengthened while so large a share of its toxic documents still hold it.
+SAME_WORD = 0.9
 _WORDS = re.compile(r"\w+")
 
 
@@ -65,28 +72,41 @@ class Lexicon:
 
     weights: dict[str, float] = field(default_factory=lambda: dict.fromkeys(map(fold, INSULTS), 1.0))
     curve: tuple[float, float, float] = (-3.0, 1.5, 1.0)
+    stems: frozenset[str] = frozenset()  # the entries that match any word they begin
 
     def automaton(self) -> ahocorasick.Automaton:
+        """Every form to look for, with its entry (None for an exception) and its length."""
         out = ahocorasick.Automaton()
         for word in self.weights:
-            out.add_word(word, (word, 0))
+            for ending in ("",) if word in self.stems else ENDINGS:
+                out.add_word(word + ending, (word, len(word + ending)))
         for phrase in map(fold, EXCEPTIONS):
-            out.add_word(phrase, (phrase, 1))
+            for ending in ("", "s"):
+                out.add_word(phrase + ending, (None, len(phrase + ending)))
         out.make_automaton()
         return out
 
 
-def matches(automaton: ahocorasick.Automaton, text: str) -> Counter:
+_THINGS = frozenset(map(fold, DESCRIPTIONS))
+
+
+def matches(automaton: ahocorasick.Automaton, text: str, stems: frozenset[str] = frozenset()) -> Counter:
     """Lexicon entries in a folded text, the longest at each word start, without those in exception phrases."""
     best: dict[int, str] = {}
     excused: list[tuple[int, int]] = []
-    for end, (word, exception) in automaton.iter(text):
-        start = end - len(word) + 1
+    for end, (word, size) in automaton.iter(text):
+        start = end - size + 1
         if start and text[start - 1].isalnum():
             continue
-        if exception:
-            excused.append((start, end))
-        elif len(word) > len(best.get(start, "")):
+        if word not in stems:
+            if text[end + 1:end + 2].isalnum():
+                continue
+            if word is None:
+                excused.append((start, end))
+                continue
+            if word in _THINGS and not _AIMED.search(text, max(start - 40, 0), start):
+                continue
+        if len(word) > len(best.get(start, "")):
             best[start] = word
     if excused:
         best = {s: w for s, w in best.items() if not any(a <= s <= b for a, b in excused)}
@@ -107,7 +127,7 @@ def _scorer(lexicon: Lexicon):
     def score(texts: list[str | None]) -> tuple[list[float], list[int]]:
         scores, hits = [], []
         for text in texts:
-            found = matches(automaton, fold(text))
+            found = matches(automaton, fold(text), lexicon.stems)
             total, density = strength(found, lexicon.weights, (text or "").count(" ") + 1)
             scores.append(1.0 / (1.0 + math.exp(-max(-30.0, min(30.0, a + b * total + c * density)))))
             hits.append(sum(found.values()))
@@ -204,22 +224,24 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -
     lift = (F.col("toxic") + 0.5) / (totals[1] + 1) / ((F.col("other") + 0.5) / (totals[0] + 1))
     gain = F.col("toxic") / totals[1] - F.col("other") / totals[0]
     found = (_stem_counts(sample).where((F.col("toxic") >= MIN_DOCUMENTS) & (lift >= MIN_LIFT))
-             .select("stem", F.log(lift).alias("weight"), gain.alias("gain"))
+             .select("stem", "toxic", F.log(lift).alias("weight"), gain.alias("gain"))
              .orderBy(F.desc(F.col("gain") * F.col("weight")), "stem").limit(MAX_STEMS).collect())
     weights: dict[str, float] = {}
     for row in found:  # the best first; a stem whose beginning is taken adds nothing
-        if not any(row["stem"].startswith(s) or s.startswith(row["stem"]) for s in weights):
-            weights[row["stem"]] = float(row["weight"])
+        longest = max((r for r in found if r["stem"].startswith(row["stem"]) and r["toxic"] >= SAME_WORD * row["toxic"]), key=lambda r: len(r["stem"]))
+        if not any(longest["stem"].startswith(s) or s.startswith(longest["stem"]) for s in weights):
+            weights[longest["stem"]] = float(longest["weight"])
+    stems = frozenset(weights)
     for word in map(fold, INSULTS):
-        if not any(word.startswith(s) for s in weights):
+        if not any(word.startswith(s) for s in stems):
             weights[word] = 1.0
-    lexicon = Lexicon(weights)
+    lexicon = Lexicon(weights, stems=stems)
 
     def work(batch: pa.RecordBatch) -> dict:
         automaton = lexicon.automaton()
-        rows = [strength(matches(automaton, fold(t)), weights, (t or "").count(" ") + 1) for t in batch.column(0).to_pylist()]
+        rows = [strength(matches(automaton, fold(t), stems), weights, (t or "").count(" ") + 1) for t in batch.column(0).to_pylist()]
         return {"total": pa.array([r[0] for r in rows], pa.float64()), "density": pa.array([r[1] for r in rows], pa.float64()),
                 "toxic": batch.column(1)}
 
     points = map_batches(sample, lambda: work, "total double, density double, toxic int").toPandas()
-    return Lexicon(weights, _fit_curve(points[["total", "density"]].to_numpy(), points["toxic"].to_numpy(float)))
+    return Lexicon(weights, _fit_curve(points[["total", "density"]].to_numpy(), points["toxic"].to_numpy(float)), stems)
