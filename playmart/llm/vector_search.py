@@ -28,8 +28,8 @@ LEAF = 256
 SHARD = 16_384
 # Queries that one pass over all vectors answers; more take more passes.
 BLOCK = 8_192
-# Products of larger components could pass the range in which sums are exact.
-LARGEST = 2 ** 22
+# Scores are 64-bit numbers; what lies beyond counts as the furthest of them.
+LEAST, MOST = -2 ** 63, 2 ** 63 - 1
 
 
 def whole_vectors(vectors: DataFrame) -> DataFrame:
@@ -55,18 +55,29 @@ def kd_leaves(points: np.ndarray, leaf: int = LEAF) -> list[np.ndarray]:
     return out
 
 
+def _products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """All inner products of whole-number vectors, exact unless they pass 64 bits."""
+    scores = queries @ points.T
+    if float(np.abs(queries).max()) * float(np.abs(points).max()) * points.shape[1] < 2 ** 53:
+        return scores.astype(np.int64)
+    # Floating-point sums may be rounded here. 64-bit ones are right whenever the result fits, even if a sum on the way does not.
+    exact = queries.astype(np.int64) @ points.astype(np.int64).T
+    return np.where(np.abs(scores) < 2.0 ** 63 * (1 - 1e-9), exact, np.where(scores > 0, MOST, LEAST + 1))
+
+
 class Nearest:
     """The best ``k`` (score, id) of each query so far, over any number of shards."""
 
     def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
         self.ids, self.queries, self.k = ids, queries, k
-        self.scores = np.full((len(ids), k), -np.inf)
+        self.scores = np.full((len(ids), k), LEAST)
         self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
 
     def search(self, ids: np.ndarray, points: np.ndarray) -> None:
         leaves = kd_leaves(points)
         low, high = (np.array([f(points[rows], axis=0) for rows in leaves]) for f in (np.min, np.max))
         bounds = np.maximum(self.queries, 0) @ high.T + np.minimum(self.queries, 0) @ low.T
+        bounds = np.maximum(bounds + np.abs(bounds) * 1e-12, LEAST)  # never below the true bound by rounding
         order = np.argsort(-bounds, axis=1)
         active = np.arange(len(self.ids))
         for turn in range(len(leaves)):
@@ -77,11 +88,11 @@ class Nearest:
                 self._visit(active[order[active, turn] == leaf], ids[leaves[leaf]], points[leaves[leaf]])
 
     def _visit(self, asking: np.ndarray, ids: np.ndarray, points: np.ndarray) -> None:
-        scores = self.queries[asking] @ points.T
-        scores[self.ids[asking][:, None] == ids[None]] = -np.inf
+        scores = _products(self.queries[asking], points)
+        scores[self.ids[asking][:, None] == ids[None]] = LEAST
         scores = np.concatenate([self.scores[asking], scores], axis=1)
         found = np.concatenate([self.found[asking], np.broadcast_to(ids, (len(asking), len(ids)))], axis=1)
-        best = np.lexsort((found, -scores), axis=1)[:, :self.k]
+        best = np.lexsort((found, ~scores), axis=1)[:, :self.k]
         self.scores[asking], self.found[asking] = np.take_along_axis(scores, best, 1), np.take_along_axis(found, best, 1)
 
 
@@ -99,17 +110,15 @@ def _arrays(ids: list[int], vectors: list[list[int]]) -> Iterator[tuple[int, np.
     for size in np.unique(sizes):
         rows = np.flatnonzero(sizes == size)
         points = np.array([vectors[r] for r in rows], np.float64)
-        if np.abs(points).max() > LARGEST:
-            raise ValueError(f"vector components must lie within +-{LARGEST // SCALE}")
-        yield int(size), np.array(ids)[rows], points
+        yield int(size), np.array(ids)[rows], points.clip(-2.0 ** 63, np.nextafter(2.0 ** 63, 0))
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """For each query the ``k`` vectors of the largest inner product, itself excepted.
 
     Both tables hold vec_id and embedding. Returns query_id, rank (from 1), vec_id and score; equal scores rank by
-    vec_id. Only vectors of the query's dimension compare. Components beyond +-4096 raise an error, as their products
-    would not be exact.
+    vec_id. Only vectors of the query's dimension compare. Scores beyond 64 bits count as the furthest 64-bit number. Queries are answered
+    block by block, each in one pass over all vectors that ends before the next begins.
     """
     points = stored(whole_vectors(vectors), "vectors")
     spark = vectors.sparkSession
@@ -135,11 +144,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
             if ids:
                 look()
             for near in asked.values():
-                query, place = np.nonzero(np.isfinite(near.scores))
+                query, place = np.nonzero(near.scores > LEAST)
                 yield pa.RecordBatch.from_arrays([pa.array(near.ids[query]), pa.array(near.found[query, place]),
-                                                  pa.array(near.scores[query, place].astype(np.int64))], names=["query_id", "vec_id", "score"])
+                                                  pa.array(near.scores[query, place])], names=["query_id", "vec_id", "score"])
 
-        return points.mapInArrow(work, "query_id long, vec_id long, score long")
+        done = stored(points.mapInArrow(work, "query_id long, vec_id long, score long"), "nearest")
+        shared.destroy()
+        return done
 
     found = [search(block) for block in _query_blocks(whole_vectors(queries))]
     if not found:

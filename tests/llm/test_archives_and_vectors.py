@@ -41,3 +41,15 @@ def test_search_matches_all_products(spark):
     want = {q: sorted(((i, int(whole[q] @ v)) for i, v in whole.items() if i != q), key=lambda x: (-x[1], x[0]))[:10] for q in whole if q % 100 == 0}
     assert got == want
     assert nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_far_out_vectors_are_ranked_exactly(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(120, 6)).tolist()
+    vectors[3][0], vectors[50][1], vectors[51][1], vectors[52][2], vectors[53][2] = 5000.0, 3e9, 3e9, -4e9, 1e38
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>").repartition(4)
+    whole = [[max(min(int(np.floor(1024 * x)), 2**63 - 1024), -2**63) for x in v] for v in vectors]
+    for q in (0, 3, 50, 52):
+        scores = sorted(((max(min(sum(a * b for a, b in zip(whole[q], v, strict=True)), 2**63 - 1), 1 - 2**63), -i) for i, v in enumerate(whole) if i != q), reverse=True)
+        got = nearest_vectors(frame, frame.where(f"vec_id = {q}")).orderBy("rank").collect()
+        assert [(r["score"], -r["vec_id"]) for r in got] == scores[:10]
