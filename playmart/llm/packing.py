@@ -4,14 +4,15 @@ Documents become token ids followed by one separator. The number of pieces of
 each length is a histogram of at most ``capacity`` entries, whatever the corpus.
 Over it a configuration linear program chooses how often each combination of
 lengths fills a sequence: multiplicative weights price the lengths, and a
-knapsack dynamic program finds the best combination for the prices. The fractional solution is rounded down
-and what remains is packed best-fit. Each piece then finds its place from its
+knapsack dynamic program finds the best combinations for the prices. The fractional solution is rounded, and the few pieces
+that remain are packed best-fit. Each piece then finds its place from its
 number among the pieces of its length.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import re
 import sys
 
@@ -29,8 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CAPACITY = 2048
 SEPARATOR = 0
-# Steps of the multiplicative-weights solver, and how far one step covers the scarcest length of its combination.
-STEPS, STEP = 250, 0.1
+# The linear program: times it is solved, steps of multiplicative weights each time, how strongly a step changes prices, and the
+# fraction of a sequence that is rounded up.
+ROUNDS, STEPS, STEP, ROUNDED_UP = 2, 32, 1.0, 0.3
 # Pieces of one length are numbered in so many groups, so that a frequent length needs no single task.
 GROUPS = 256
 
@@ -136,19 +138,24 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY
                        "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _best_combination(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """How often each length occurs in the most valuable combination that fits, by dynamic programming."""
+def _best_combinations(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each length, the most valuable combination that holds it: how often each length occurs, and the room left.
+
+    One knapsack table by room, filled by dynamic programming, gives them all.
+    """
     value, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     for room in range(int(lengths[0]), capacity + 1):
         fits = np.searchsorted(lengths, room, "right")
         total = prices[:fits] + value[room - lengths[:fits]]
         best = int(total.argmax())
         value[room], last[room] = total[best], best
-    out, room = np.zeros(len(lengths), np.int64), capacity
-    while last[room] >= 0:
-        out[last[room]] += 1
-        room -= int(lengths[last[room]])
-    return out
+    out, room, growing = np.eye(len(lengths), dtype=np.int64), capacity - lengths, np.arange(len(lengths))
+    while len(growing):
+        added = last[room[growing]]
+        growing, added = growing[added >= 0], added[added >= 0]
+        out[growing, added] += 1
+        room[growing] -= lengths[added]
+    return out, room
 
 
 def _fill(lengths: np.ndarray, left: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -170,34 +177,55 @@ def _fill(lengths: np.ndarray, left: np.ndarray, capacity: int) -> list[tuple[np
     return out
 
 
-def fill_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[np.ndarray, int]]:
-    """Combinations of lengths, each with the number of sequences it fills; every piece has a place.
+def _configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
+    """The rounded solution of the configuration linear program: combinations that leave the least room, and how often to use each.
 
-    ``lengths`` ascend and are at most ``capacity``. The plan is the better one of the rounded linear program and plain best-fit.
+    Every step prices the lengths, dearer the less they have been covered, and takes each length's best combination. Where
+    combinations ask for more pieces of a length than there are, they share them out.
     """
-    plain = _fill(lengths, counts, capacity)
-    if len(lengths) < 2:
-        return plain
     covered, chosen = np.zeros(len(lengths)), {}
-    prices = np.ones(len(lengths)) / counts
     for _ in range(STEPS):
-        combination = _best_combination(lengths, prices, capacity)
-        used = combination > 0
-        times = STEP * float((counts[used] / combination[used]).min())
-        chosen[combination.tobytes()] = chosen.get(combination.tobytes(), 0.0) + times
-        covered += times * combination / counts
-        prices = np.exp(-(covered - covered.min()) / STEP) / counts
-    scale = 1 / max(float(np.quantile(covered, 0.5)), 1e-9)
-    left, rounded = counts.copy(), []
-    for key, times in sorted(chosen.items(), key=lambda x: -x[1]):
-        combination = np.frombuffer(key, np.int64)
-        used = combination > 0
-        whole = min(int(times * scale), int((left[used] // combination[used]).min()))
-        if whole:
-            left -= combination * whole
-            rounded.append((combination, whole))
-    rounded += _fill(lengths, left, capacity)
-    return min(rounded, plain, key=lambda plan: sum(times for _, times in plan))
+        prices = lengths / capacity * np.exp(-STEP * (covered - covered.mean()))
+        uses, room = _best_combinations(lengths, prices, capacity)
+        asked = np.where(room <= room.min(), counts / uses.diagonal(), 0.0)
+        times = asked / np.maximum(np.where(uses > 0, asked @ uses / counts, 0).max(axis=1), 1)
+        covered += times @ uses / counts
+        for i in np.flatnonzero(times):
+            key = uses[i].astype(np.int16).tobytes()
+            chosen[key] = chosen.get(key, 0.0) + times[i]
+    left, fractions = counts.copy(), []
+    for key, times in chosen.items():
+        combination = np.frombuffer(key, np.int16)
+        used = np.flatnonzero(combination)
+        fractions.append((times / max(covered[used].max(), 1), used, combination[used].astype(np.int64)))
+    out = []
+    for times, used, often in sorted(fractions, key=lambda f: -f[0]):
+        whole = min(math.ceil(times - ROUNDED_UP), int((left[used] // often).min()))
+        if whole > 0:
+            left[used] -= often * whole
+            combination = np.zeros(len(lengths), np.int64)
+            combination[used] = often
+            out.append((combination, whole))
+    return out
+
+
+def fill_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[np.ndarray, int]]:
+    """Combinations of lengths, each with the number of sequences it fills; every piece has a place.
+
+    ``lengths`` ascend and are at most ``capacity``. The linear program is solved and rounded ``ROUNDS`` times, each time for the
+    pieces still left, whose last ones are packed best-fit.
+    """
+    left, plan = counts.astype(np.int64), []
+    for _ in range(ROUNDS):
+        there = np.flatnonzero(left)
+        if len(there) < 2:
+            break
+        for part, times in _configurations(lengths[there], left[there], capacity):
+            combination = np.zeros(len(lengths), np.int64)
+            combination[there] = part
+            plan.append((combination, times))
+        left = counts - sum(combination * times for combination, times in plan)
+    return plan + _fill(lengths, left, capacity)
 
 
 def _places(lengths: np.ndarray, plan: list[tuple[np.ndarray, int]]) -> dict[int, np.ndarray]:
