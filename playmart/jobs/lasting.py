@@ -6,17 +6,20 @@ The lasting tables live under one folder, ``target``. ``read_tables`` gives them
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.config import prepare, work_dir
 from playmart.jobs.lake import replay_records
-from playmart.plans import refresh, star
-from playmart.schemas import TOPICS
+from playmart.jobs.star import build_tables_from
+from playmart.plans import maintenance, refresh, reports, star
+from playmart.schemas import LISTEN, PAGE_VIEW, TOPICS
 from playmart.sources.editions import latest_edition
+from playmart.sources.storage import overwrite_table
 from playmart.sources.tables import read_table
+from playmart.sources.wire import decode_records
 from playmart.streaming.ingest import read_lake, start_all_topics
 
 
@@ -88,3 +91,31 @@ def live_records_to_dashboard(spark: SparkSession, root: str, target: str | None
     records_to_tables(spark, lambda topic: replay_records(spark, root).where(F.col("topic") == topic), read_table(spark, root, "songs"),
                       read_table(spark, root, "state_codes"), target, stop or drained, trigger="0 seconds", pause_seconds=0)
     return refresh.daily_figures(read_tables(spark, target))
+
+
+def erase_cancelled_users(spark: SparkSession, databases: Sequence[str], songs: DataFrame, states: DataFrame, star_target: str) -> DataFrame:
+    """Erase everyone who cancelled their account, then rebuild the star schema under ``star_target`` from the plays that remain.
+
+    ``databases`` hold the three event tables each, the last one being staging, which the star schema is built from. The page views of all of them
+    tell who cancelled; nobody is forgotten if an earlier run stopped between two tables. Page views are therefore erased last. Reports the last
+    database's rows per table and day.
+    """
+    prepare(spark)
+    cancelled = None
+    for database in databases:
+        found = spark.table(f"{database}.{PAGE_VIEW}").where(F.col("user_id").isNotNull() & (F.col("page") == reports.CANCEL_PAGE)).select("user_id")
+        cancelled = found if cancelled is None else cancelled.union(found)
+    users = overwrite_table(cancelled.distinct(), work_dir(spark, "cancelled_users"))
+    report = None
+    for topic in sorted(TOPICS, key=lambda t: t == PAGE_VIEW):
+        for database in databases:
+            days = maintenance.erase_users(spark, f"{database}.{topic}", users).select(F.lit(topic).alias("table_name"), "*")
+        report = days if report is None else report.unionByName(days)
+    build_tables_from(spark, spark.table(f"{databases[-1]}.{LISTEN}"), songs, states, star_target)
+    return report
+
+
+def repair_lake(lake: DataFrame, restored: str, records: DataFrame) -> DataFrame:
+    """Restore the decoded records that the lake has lost and the broker still holds; return the lake."""
+    prepare(lake.sparkSession)
+    return maintenance.restore_missing(lake, restored, records, decode_records)

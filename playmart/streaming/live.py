@@ -23,7 +23,6 @@ from playmart.streaming.sinks import (
     changelog_writer,
     latest,
     read_changelog,
-    snapshot_writer,
 )
 
 
@@ -35,7 +34,7 @@ def _schema(ddl: str) -> str:
 WINDOW_COUNTS = _schema("window_start timestamp, window_end timestamp, plays bigint")
 SLIDING_COUNTS = _schema("window_start timestamp, window_end timestamp, user_id bigint, plays bigint")
 FAILURE_COUNTS = _schema("user_id bigint, window_start timestamp, window_end timestamp, failures bigint")
-SESSIONS = _schema("user_id bigint, session_start timestamp, session_end timestamp, plays bigint")
+ACTIVE_SPANS = _schema("user_id bigint, span timestamp, first_ts timestamp, last_ts timestamp, plays bigint")
 PAYLOADS = _schema("topic string, payload_hash string, value binary, topic_partition int, "
                    "topic_offset bigint, msg_ts timestamp, copies bigint")
 SONG_COUNTS = _schema("artist string, song string, plays bigint")
@@ -122,29 +121,28 @@ def auth_failure_alerts_result(spark: SparkSession, out: str, threshold: int = 3
 def start_session_windows(listens: DataFrame, out: str, checkpoint: str, gap: str = "30 minutes",
                           lateness: str | None = None, available_now: bool = False,
                           trigger: str = "1 minute") -> StreamingQuery:
-    """Each user's activity sessions: plays separated by less than ``gap``.
+    """Keep the first play, last play and number of plays of every user and ``gap`` of the clock.
 
-    Without a lateness bound, sessions can merge whenever a late play bridges
-    two of them, so the result is republished whole after each micro-batch
-    (complete mode). With a bound, a session is emitted once, when the
-    watermark closes it, and state holds only open sessions (append mode).
+    Plays within one such span always belong to one session, so these three values are all that sessions are made of when
+    they are read, in whatever order plays arrive. A very active account spreads over many spans, and each micro-batch publishes only those it touched.
     """
-    rows = listens.where(F.col("user_id").isNotNull())
-    if lateness:
-        rows = rows.withWatermark("ts", lateness)
-    # Spark joins windows that touch; a gap one microsecond shorter keeps plays exactly ``gap`` apart in two sessions.
-    sessions = (rows.groupBy("user_id", F.session_window("ts", f"{gap} -1 microseconds").alias("s"))
-                .agg(F.count(F.lit(1)).alias("plays"))
-                .select("user_id", F.col("s.start").alias("session_start"),
-                        (F.col("s.end") + F.expr("interval 1 microsecond")).alias("session_end"), "plays"))
-    if lateness:
-        return _start(sessions, "append", changelog_writer(out), checkpoint, available_now, trigger)
-    return _start(sessions, "complete", snapshot_writer(out), checkpoint, available_now, trigger)
+    rows = _with_lateness(listens.where(F.col("user_id").isNotNull()), "ts", lateness)
+    spans = (rows.groupBy("user_id", F.window("ts", gap).alias("w"))
+             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("plays"))
+             .select("user_id", F.col("w.start").alias("span"), "first_ts", "last_ts", "plays"))
+    return _start(spans, "update", changelog_writer(out), checkpoint, available_now, trigger)
 
 
-def session_windows_result(spark: SparkSession, out: str) -> DataFrame:
-    """Current sessions from either output mode (a snapshot, or closed sessions by batch)."""
-    return read_changelog(spark, out, SESSIONS).select("user_id", "session_start", "session_end", "plays")
+def session_windows_result(spark: SparkSession, out: str, gap: str = "30 minutes") -> DataFrame:
+    """Each user's activity sessions so far: plays separated by less than ``gap``."""
+    spans = latest(read_changelog(spark, out, ACTIVE_SPANS), ["user_id", "span"])
+    in_order = Window.partitionBy("user_id").orderBy("span")
+    length = F.expr(f"interval {gap}")
+    opens = F.coalesce(F.col("first_ts") >= F.lag("last_ts").over(in_order) + length, F.lit(True))
+    numbered = spans.withColumn("_opens", opens.cast("int")).withColumn("_session", F.sum("_opens").over(in_order))
+    return (numbered.groupBy("user_id", "_session")
+            .agg(F.min("first_ts").alias("session_start"), (F.max("last_ts") + length).alias("session_end"), F.sum("plays").alias("plays"))
+            .drop("_session"))
 
 
 # ---------------------------------------------------------------- deduplication and counts
@@ -171,14 +169,14 @@ def payload_copies_result(spark: SparkSession, out: str) -> DataFrame:
 
 def start_running_song_counts(records: DataFrame, out: str, checkpoint: str, available_now: bool = False,
                               trigger: str = "1 minute") -> StreamingQuery:
-    """Running plays per (artist, song), republished in full after each micro-batch."""
+    """Running plays per (artist, song); each micro-batch publishes the counts it changed."""
     rows = decoded_listens(records).where(F.col("artist").isNotNull() & F.col("song").isNotNull())
     counts = rows.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("plays"))
-    return _start(counts, "complete", snapshot_writer(out), checkpoint, available_now, trigger)
+    return _start(counts, "update", changelog_writer(out), checkpoint, available_now, trigger)
 
 
 def running_song_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_changelog(spark, out, SONG_COUNTS).select("artist", "song", "plays")
+    return latest(read_changelog(spark, out, SONG_COUNTS), ["artist", "song"])
 
 
 def start_enrich_listens(records: DataFrame, songs: DataFrame, out: str, checkpoint: str,

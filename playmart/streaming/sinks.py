@@ -3,8 +3,7 @@
 ``changelog_writer`` appends each micro-batch's updated rows under a folder
 named by the batch id and overwrites that folder on a retry, so a batch that
 is replayed after a failure never doubles rows. ``latest`` reads the current
-value of every key from the changelog. ``snapshot_writer`` replaces a whole
-result table each batch, for complete-mode outputs.
+value of every key from the changelog.
 """
 
 from __future__ import annotations
@@ -25,12 +24,6 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def read_changelog(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

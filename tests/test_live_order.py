@@ -53,9 +53,7 @@ def test_bounded_modes_agree_with_exact_ones(spark, sf001, tmp_path):
     live.start_session_windows(listens, exact, exact + "_cp", available_now=True).awaitTermination()
     live.start_session_windows(listens, bounded, bounded + "_cp", lateness="30 days",
                                available_now=True).awaitTermination()
-    # With a bound, only sessions the watermark has closed are out; every one of them is exact.
-    closed = _rows(live.session_windows_result(spark, bounded))
-    assert set(closed) <= set(_rows(live.session_windows_result(spark, exact)))
+    assert _rows(live.session_windows_result(spark, bounded)) == _rows(live.session_windows_result(spark, exact))
 
     records = replay_records(spark, sf001)
     first, cp = str(tmp_path / "first"), str(tmp_path / "first_cp")
