@@ -50,25 +50,37 @@ SEGMENT_PAGES = ("NextSong", "Thumbs Up", "Thumbs Down", "Add to Playlist", "Add
 
 def _page_rates(page_views: DataFrame, pages: Sequence[str]) -> DataFrame:
     """Per user: page views, sessions, active days and the share of views of each page."""
-    counts = (page_views.where(F.col("user_id").isNotNull())
-              .groupBy("user_id")
-              .agg(F.count(F.lit(1)).alias("views"),
-                   F.count_distinct("session_id").alias("sessions"),
-                   F.count_distinct(F.to_date("ts")).alias("active_days"),
-                   *[F.count(F.when(F.col("page") == p, 1)).alias(f"n_{i}") for i, p in enumerate(pages)]))
+    # Sessions are grouped first and their days carried along, so no row is multiplied for a distinct count.
+    per_session = (page_views.where(F.col("user_id").isNotNull())
+                   .groupBy("user_id", "session_id")
+                   .agg(F.count(F.lit(1)).alias("views"), F.collect_set(F.to_date("ts")).alias("days"),
+                        *[F.count(F.when(F.col("page") == p, 1)).alias(f"n_{i}") for i, p in enumerate(pages)]))
+    counts = (per_session.groupBy("user_id")
+              .agg(F.sum("views").alias("views"), F.count("session_id").alias("sessions"),
+                   F.size(F.array_distinct(F.flatten(F.collect_set("days")))).alias("active_days"),
+                   *[F.sum(f"n_{i}").alias(f"n_{i}") for i in range(len(pages))]))
     return counts.select("user_id", "views", "sessions", "active_days",
                          *[(F.col(f"n_{i}") / F.col("views")).alias(f"rate_{i}") for i in range(len(pages))])
 
 
 def listener_features(listens: DataFrame, page_views: DataFrame) -> DataFrame:
-    plays = (listens.where(F.col("user_id").isNotNull())
-             .groupBy("user_id")
-             .agg(F.count(F.lit(1)).alias("plays"),
-                  F.count_distinct("artist", "song").alias("distinct_songs"),
-                  F.count_distinct("artist").alias("distinct_artists"),
-                  F.coalesce(F.sum("duration"), F.lit(0.0)).alias("seconds"),
-                  F.avg(F.when(F.col("level") == "paid", 1.0).otherwise(0.0)).alias("paid_share"),
-                  F.count_distinct(F.hour("ts")).alias("hours_of_day")))
+    """What tells listeners apart: how much, how varied and when they play, and which pages they view.
+
+    Plays are counted per song, then per artist, then per user, so distinct songs and artists are plain counts; hours of the day are bits of a number.
+    """
+    songs = (listens.where(F.col("user_id").isNotNull())
+             .groupBy("user_id", "artist", "song")
+             .agg(F.count(F.lit(1)).alias("plays"), F.sum("duration").alias("seconds"), F.count(F.when(F.col("level") == "paid", 1)).alias("paid"),
+                  F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour("ts"))).alias("hours")))
+    artists = (songs.groupBy("user_id", "artist")
+               .agg(F.count("song").alias("songs"), *[F.sum(c).alias(c) for c in ("plays", "seconds", "paid")], F.bit_or("hours").alias("hours")))
+    plays = (artists.groupBy("user_id")
+             .agg(F.sum("plays").alias("plays"),
+                  F.coalesce(F.sum(F.when(F.col("artist").isNotNull(), F.col("songs"))), F.lit(0)).alias("distinct_songs"),
+                  F.count("artist").alias("distinct_artists"),
+                  F.coalesce(F.sum("seconds"), F.lit(0.0)).alias("seconds"),
+                  (F.sum("paid") / F.sum("plays")).alias("paid_share"),
+                  F.bit_count(F.bit_or("hours")).alias("hours_of_day")))
     return plays.join(_page_rates(page_views, SEGMENT_PAGES), "user_id", "left").fillna(0)
 
 

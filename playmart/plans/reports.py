@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.config import checkpoint_root
 from playmart.functions import clean_name, platform, row_digest
 from playmart.operators.joins import broadcast_if_bounded
 from playmart.operators.running import running_totals
@@ -61,17 +62,19 @@ def page_funnel(page_views: DataFrame, pages: Sequence[str] = FUNNEL_PAGES) -> D
     """Users reaching each funnel step in order, each step at or after the previous.
 
     Each step is one join of that page's views to the users who reached the
-    step before, then a per-user minimum; only funnel pages are read.
+    step before, then a per-user minimum, which is checkpointed: the next step reads it instead of
+    computing all steps before it again. Only funnel pages are read.
     """
+    checkpoint_root(page_views.sparkSession)
     rows = (page_views.where(F.col("user_id").isNotNull() & F.col("page").isin(list(pages)))
             .select("user_id", "ts", "page"))
-    reached = (rows.where(F.col("page") == pages[0]).groupBy("user_id").agg(F.min("ts").alias("at")))
+    reached = rows.where(F.col("page") == pages[0]).groupBy("user_id").agg(F.min("ts").alias("at")).checkpoint()
     counts = [reached.agg(F.count(F.lit(1)).alias("users")).select(F.lit(1).alias("step"),
                                                                      F.lit(pages[0]).alias("page"), "users")]
     for i, page in enumerate(pages[1:], start=2):
         step_rows = rows.where(F.col("page") == page).select("user_id", F.col("ts").alias("_ts"))
         reached = (step_rows.join(reached, "user_id").where(F.col("_ts") >= F.col("at"))
-                   .groupBy("user_id").agg(F.min("_ts").alias("at")))
+                   .groupBy("user_id").agg(F.min("_ts").alias("at")).checkpoint())
         counts.append(reached.agg(F.count(F.lit(1)).alias("users"))
                       .select(F.lit(i).alias("step"), F.lit(page).alias("page"), "users"))
     out = counts[0]

@@ -137,3 +137,23 @@ def test_star_checks_pass_and_detect_breakage(spark, sf001):
         tables["wide_streams"].limit(1).withColumn("song_key", F.lit(None).cast("string")))
     broken = dict(checks.star_schema_checks(tables, spark.read.parquet(f"{sf001}/listen_events.parquet")))
     assert broken["song_key_unique"] == 2 and broken["wide_null_keys"] == 1 and broken["wide_rows"] == 1
+
+
+def test_listener_features_equal_plain_distinct_counts(spark, odd_root):
+    from playmart.plans.models import listener_features
+    con = duck(odd_root)
+    got = {r["user_id"]: r for r in listener_features(spark.read.parquet(f"{odd_root}/listen_events.parquet"),
+                                                      spark.read.parquet(f"{odd_root}/page_view_events.parquet")).collect()}
+    want = con.execute("""
+        SELECT l.*, coalesce(sessions, 0), coalesce(active_days, 0), coalesce(views, 0) FROM (
+            SELECT user_id, count(*), count(DISTINCT CASE WHEN artist IS NOT NULL AND song IS NOT NULL THEN (artist, song) END), count(DISTINCT artist),
+                   count(DISTINCT hour(ts AT TIME ZONE 'UTC')), avg(CASE WHEN level = 'paid' THEN 1.0 ELSE 0 END)
+            FROM listen_events WHERE user_id IS NOT NULL GROUP BY user_id) l LEFT JOIN (
+            SELECT user_id, count(DISTINCT session_id) AS sessions, count(DISTINCT CAST(ts AT TIME ZONE 'UTC' AS DATE)) AS active_days, count(*) AS views
+            FROM page_view_events GROUP BY user_id) USING (user_id)""").fetchall()
+    assert len(got) == len(want)
+    for user, plays, songs, artists, hours, paid, sessions, days, views in want:
+        r = got[user]
+        assert (r["plays"], r["distinct_songs"], r["distinct_artists"], r["hours_of_day"], r["sessions"], r["active_days"], r["views"]) == (
+            plays, songs, artists, hours, sessions, days, views)
+        assert abs(r["paid_share"] - paid) < 1e-12
