@@ -327,7 +327,29 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, repe
     return sketches.select("doc_id", "content").join(classes, "content").select("doc_id", "class_id", "n_copies")
 
 
+def _with_own_ids(docs: DataFrame, given: str) -> DataFrame:
+    """Documents under ids that occur once, with their former id in the column ``given``.
+
+    Rows that share an id get one made from it and their text, above all usual ones; of those equal in both, one stays.
+    """
+    shared = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared-ids")
+    named = docs.withColumn(given, F.col("doc_id"))
+    if shared.isEmpty():
+        return named
+    own = F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(2 ** 62 - 1)) + F.lit(2 ** 62)
+    several = with_ids(named, shared).select(named.columns).dropDuplicates(["doc_id", "text"]).withColumn("doc_id", own)
+    return without_ids(named, shared).withColumn("doc_id", F.col("doc_id").cast("long")).union(several)
+
+
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents that are the first of their class, with all their columns; rows without a doc_id stay."""
-    spare = near_duplicate_classes(docs, similarity).where("doc_id <> class_id").select("doc_id").distinct()
-    return without_ids(docs, stored(spare, "spare-documents"))
+    """The documents that are the first of their class, with all their columns.
+
+    Rows that repeat an id are documents of their own, unless their texts are equal too. Rows without a doc_id belong to no class; of
+    those with equal texts one stays.
+    """
+    given = next(name for n in range(len(docs.columns) + 1) if (name := f"_given_{n}") not in docs.columns)
+    own = _with_own_ids(docs.where("doc_id is not null"), given)
+    spare = near_duplicate_classes(own, similarity).where("doc_id <> class_id").select("doc_id").distinct()
+    kept = without_ids(own, stored(spare, "spare-documents"))
+    kept = kept.withColumn("doc_id", F.col(given).cast(docs.schema["doc_id"].dataType)).select(docs.columns)
+    return kept.union(docs.where("doc_id is null").dropDuplicates(["text"]))

@@ -73,3 +73,12 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (5, 5), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
+
+
+def test_repeated_and_missing_ids_lose_no_text(table, prose):
+    copied, unique, other = prose(50), prose(50), prose(50)
+    rows = [(1, copied), (1, copied), (1, copied), (2, copied), (2, unique), (None, unique), (None, other), (None, other), (3, None), (3, None)]
+    kept = without_near_duplicates(table(rows))
+    assert sorted((r.text or "" for r in kept.collect())) == sorted(["", copied, unique, unique, other])
+    assert kept.columns == table(rows).columns
+    assert without_near_duplicates(table([])).count() == 0
