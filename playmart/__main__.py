@@ -4,7 +4,7 @@
     python -m playmart ingest <brokers> <lake folder> <checkpoint folder>
 
 ``<module>`` is one of the ``playmart.jobs`` modules (star, dashboard, reports,
-lake, staging, live, analytics). ``--set`` gives a job's own arguments, such as the
+lake, staging, lasting, live, analytics). ``--set`` gives a job's own arguments, such as the
 ``day`` of a daily load, or the ``target`` folder of tables that should last. ``ingest`` reads
 Kafka until one of its queries ends. The session comes from ``spark-submit`` or
 the local defaults; its ``spark.checkpoint.dir`` must name shared storage on a
@@ -20,7 +20,7 @@ import sys
 
 from playmart.config import build_session
 
-JOB_MODULES = ("star", "dashboard", "reports", "lake", "staging", "live", "analytics")
+JOB_MODULES = ("star", "dashboard", "reports", "lake", "staging", "lasting", "live", "analytics")
 
 
 def _ingest(argv: list[str]) -> None:
