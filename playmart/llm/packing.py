@@ -138,6 +138,10 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY
                        "doc_id long, piece int, start long, length long, ids binary")
 
 
+# A combination: the lengths it holds, by number, how often each, and how many sequences it fills.
+Filling = tuple[np.ndarray, np.ndarray, int]
+
+
 def _best_combinations(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """For each length, the most valuable combination that holds it: how often each length occurs, and the room left.
 
@@ -149,7 +153,7 @@ def _best_combinations(lengths: np.ndarray, prices: np.ndarray, capacity: int) -
         total = prices[:fits] + value[room - lengths[:fits]]
         best = int(total.argmax())
         value[room], last[room] = total[best], best
-    out, room, growing = np.eye(len(lengths), dtype=np.int64), capacity - lengths, np.arange(len(lengths))
+    out, room, growing = np.eye(len(lengths), dtype=np.int16), capacity - lengths, np.arange(len(lengths))
     while len(growing):
         added = last[room[growing]]
         growing, added = growing[added >= 0], added[added >= 0]
@@ -158,7 +162,7 @@ def _best_combinations(lengths: np.ndarray, prices: np.ndarray, capacity: int) -
     return out, room
 
 
-def _fill(lengths: np.ndarray, left: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
+def _fill(lengths: np.ndarray, left: np.ndarray, capacity: int) -> list[Filling]:
     """Best-fit over a histogram: the longest piece left, then again and again the longest that still fits."""
     left, out = left.copy(), []
     while left.any():
@@ -170,14 +174,14 @@ def _fill(lengths: np.ndarray, left: np.ndarray, capacity: int) -> list[tuple[np
             top = int(fits[-1])
             combination[top] = min(room // int(lengths[top]), int(left[top]))
             room -= int(combination[top] * lengths[top])
-        used = combination > 0
+        used = np.flatnonzero(combination)
         times = int((left[used] // combination[used]).min())
-        left -= combination * times
-        out.append((combination, times))
+        left[used] -= combination[used] * times
+        out.append((used, combination[used], times))
     return out
 
 
-def _configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
+def _configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[Filling]:
     """The rounded solution of the configuration linear program: combinations that leave the least room, and how often to use each.
 
     Every step prices the lengths, dearer the less they have been covered, and takes each length's best combination. Where
@@ -191,25 +195,23 @@ def _configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> l
         times = asked / np.maximum(np.where(uses > 0, asked @ uses / counts, 0).max(axis=1), 1)
         covered += times @ uses / counts
         for i in np.flatnonzero(times):
-            key = uses[i].astype(np.int16).tobytes()
+            used = np.flatnonzero(uses[i]).astype(np.int16)
+            key = used.tobytes(), uses[i, used].tobytes()
             chosen[key] = chosen.get(key, 0.0) + times[i]
     left, fractions = counts.copy(), []
     for key, times in chosen.items():
-        combination = np.frombuffer(key, np.int16)
-        used = np.flatnonzero(combination)
-        fractions.append((times / max(covered[used].max(), 1), used, combination[used].astype(np.int64)))
+        used, often = (np.frombuffer(part, np.int16) for part in key)
+        fractions.append((times / max(covered[used].max(), 1), used, often))
     out = []
     for times, used, often in sorted(fractions, key=lambda f: -f[0]):
         whole = min(math.ceil(times - ROUNDED_UP), int((left[used] // often).min()))
         if whole > 0:
-            left[used] -= often * whole
-            combination = np.zeros(len(lengths), np.int64)
-            combination[used] = often
-            out.append((combination, whole))
+            left[used] -= often.astype(np.int64) * whole
+            out.append((used, often.astype(np.int64), whole))
     return out
 
 
-def fill_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[np.ndarray, int]]:
+def fill_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int = CAPACITY) -> list[Filling]:
     """Combinations of lengths, each with the number of sequences it fills; every piece has a place.
 
     ``lengths`` ascend and are at most ``capacity``. The linear program is solved and rounded ``ROUNDS`` times, each time for the
@@ -220,24 +222,22 @@ def fill_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int = CAPACITY)
         there = np.flatnonzero(left)
         if len(there) < 2:
             break
-        for part, times in _configurations(lengths[there], left[there], capacity):
-            combination = np.zeros(len(lengths), np.int64)
-            combination[there] = part
-            plan.append((combination, times))
-        left = counts - sum(combination * times for combination, times in plan)
+        for used, often, times in _configurations(lengths[there], left[there], capacity):
+            plan.append((there[used], often, times))
+            left[there[used]] -= often * times
     return plan + _fill(lengths, left, capacity)
 
 
-def _places(lengths: np.ndarray, plan: list[tuple[np.ndarray, int]]) -> dict[int, np.ndarray]:
+def _places(lengths: np.ndarray, plan: list[Filling]) -> dict[int, np.ndarray]:
     """Per length, rows of (first number, first sequence, pieces per sequence, offset), in order of number."""
     rows: dict[int, list] = {int(n): [] for n in lengths}
     taken, sequence = np.zeros(len(lengths), np.int64), 0
-    for combination, times in plan:
+    for used, often, times in plan:
         offset = 0
-        for i in np.flatnonzero(combination)[::-1]:
-            rows[int(lengths[i])].append((taken[i], sequence, combination[i], offset))
-            taken[i] += combination[i] * times
-            offset += int(combination[i] * lengths[i])
+        for i, n in zip(used[::-1], often[::-1], strict=True):
+            rows[int(lengths[i])].append((taken[i], sequence, n, offset))
+            taken[i] += n * times
+            offset += int(n * lengths[i])
         sequence += times
     return {n: np.array(r, np.int64) for n, r in rows.items()}
 

@@ -29,8 +29,12 @@ def _optimum(pieces, capacity):
 
 def _size(lengths, counts, capacity):
     plan = fill_plan(lengths, counts, capacity)
-    assert (sum(c * n for c, n in plan) == counts).all() and all((c * lengths).sum() <= capacity and n > 0 for c, n in plan)
-    return sum(n for _, n in plan)
+    placed = np.zeros(len(lengths), np.int64)
+    for used, often, times in plan:
+        assert times > 0 and often @ lengths[used] <= capacity
+        placed[used] += often * times
+    assert (placed == counts).all()
+    return sum(times for *_, times in plan)
 
 
 def test_small_cases_come_close_to_the_optimum():
@@ -49,5 +53,5 @@ def test_large_cases_need_no_more_than_best_fit():
     rng = np.random.default_rng(1)
     for size in (3_000, 60_000):
         lengths, counts = np.unique(np.minimum(rng.lognormal(5.5, 1, size).astype(int) + 1, 512), return_counts=True)
-        best_fit = sum(n for _, n in _fill(lengths, counts, 512))
+        best_fit = sum(times for *_, times in _fill(lengths, counts, 512))
         assert -(-int(lengths @ counts) // 512) <= _size(lengths, counts, 512) <= best_fit
