@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.config import prepare, work_dir
-from playmart.plans import approx, models, reports
+from playmart.plans import approx, features, models, reports
+from playmart.sources.storage import overwrite_table
 from playmart.sources.tables import read_table
 
 
@@ -34,6 +35,17 @@ def artist_transition_rank(spark: SparkSession, root: str) -> DataFrame:
     return models.artist_transition_rank(_t(spark, root, "listen_events"))
 
 
+def artist_transition_rank_personalised(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each listener, the ``k`` artists that sessions most often lead to from the artists they already play."""
+    return models.artists_to_try(_t(spark, root, "listen_events"), k)
+
+
+def listener_features_daily(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the table of each listener's last seven days as of every date, by date, in the folder ``target`` if one is given."""
+    rows = features.listener_features_daily(_t(spark, root, "listen_events"))
+    return overwrite_table(rows, target or work_dir(spark, "listener_features"), partition_by=["as_of_date"]).select(*rows.columns)
+
+
 def user_segments(spark: SparkSession, root: str) -> DataFrame:
     """Behaviour segments of listeners by k-means."""
     return models.user_segments(_t(spark, root, "listen_events"), _t(spark, root, "page_view_events"))

@@ -107,6 +107,11 @@ def peak_concurrent_plays_daily(spark: SparkSession, root: str) -> DataFrame:
     return reports.peak_concurrent_plays(_t(spark, root, "listen_events"))
 
 
+def shared_accounts_report(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that play music in several sessions at the same time."""
+    return reports.shared_accounts(_t(spark, root, "listen_events"))
+
+
 def reconcile_plays_with_page_views(spark: SparkSession, root: str) -> DataFrame:
     """Plays that either topic lacks, and plays on which the two disagree, per day."""
     return reports.reconcile_plays(_t(spark, root, "listen_events"), _t(spark, root, "page_view_events"))

@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from playmart.config import checkpoint_root
 from playmart.functions import clean_name
 from playmart.operators.pagerank import pagerank
+from playmart.operators.restarted_ranks import restarted_ranks
 from playmart.plans.reports import song_transitions
 from playmart.plans.star import song_lookup
 
 # ---------------------------------------------------------------- artist rank
 
 
-def artist_transition_rank(listens: DataFrame, damping: float = 0.85) -> DataFrame:
-    """PageRank of artists over session-to-session song transitions, taken at artist level."""
+def _artist_transitions(listens: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Artists in any session-to-session song transition, and the weighted edges between different ones."""
     # Artist-level transitions, self ones included, computed once and checkpointed:
     # the nodes, the edges and every iteration read them.
     checkpoint_root(listens.sparkSession)
@@ -37,11 +38,24 @@ def artist_transition_rank(listens: DataFrame, damping: float = 0.85) -> DataFra
              .checkpoint())
     nodes = (pairs.select(F.col("src").alias("node"))
              .unionByName(pairs.select(F.col("dst").alias("node"))).distinct())
-    edges = pairs.where(F.col("src") != F.col("dst"))
+    return nodes, pairs.where(F.col("src") != F.col("dst"))
+
+
+def artist_transition_rank(listens: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank of artists over session-to-session song transitions, taken at artist level."""
+    nodes, edges = _artist_transitions(listens)
     ranks = pagerank(edges, nodes, damping=damping)
     return ranks.select(F.col("node").alias("artist"), "rank")
 
 
+def artists_to_try(listens: DataFrame, k: int = 10) -> DataFrame:
+    """For each listener, the ``k`` artists that listening sessions most often lead to from the artists they already play."""
+    nodes, edges = _artist_transitions(listens)
+    own = (listens.where(F.col("user_id").isNotNull()).select("user_id", F.col("artist").alias("node")).distinct()
+           .join(nodes, "node", "left_semi"))
+    return restarted_ranks(edges, own, k).select("user_id", "position", F.col("node").alias("artist"), "rank")
+
+
 # ---------------------------------------------------------------- segments
 
 SEGMENT_PAGES = ("NextSong", "Thumbs Up", "Thumbs Down", "Add to Playlist", "Add Friend", "Roll Advert",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.config import checkpoint_root
@@ -250,27 +250,63 @@ def ad_exposure_daily(page_views: DataFrame) -> DataFrame:
 _LONGEST_PLAY = 3.2e10
 
 
+def _has_length() -> Column:
+    return F.col("duration").isNotNull() & (F.col("duration") > 0) & ~F.isnan("duration") & (F.col("duration") != float("inf"))
+
+
+def _microseconds() -> Column:
+    """Length of a play, to the nearest microsecond."""
+    return F.round(F.least(F.col("duration"), F.lit(_LONGEST_PLAY)) * 1_000_000).cast("long")
+
+
+def _starts_and_ends(spans: DataFrame, *keep: str) -> DataFrame:
+    """Two rows for each span ``from`` - ``until``: one more from its start on, one fewer from its end on."""
+    return (spans.select(*keep, F.explode(F.array(F.struct(F.col("from").alias("at"), F.lit(1).alias("change")),
+                                                  F.struct(F.col("until").alias("at"), F.lit(-1).alias("change")))).alias("c"))
+            .select(*keep, "c.at", "c.change"))
+
+
 def peak_concurrent_plays(listens: DataFrame) -> DataFrame:
     """Per UTC date, the greatest number of songs playing at a moment when one starts, and the first such moment.
 
     Repeated rows count once. Each play adds one at its start and takes one away at its end; the running total of these
     changes is the number of songs playing, those from earlier dates included. Plays without a positive, finite duration are left out.
     """
-    sound = F.col("duration").isNotNull() & (F.col("duration") > 0) & ~F.isnan("duration") & (F.col("duration") != float("inf"))
     starts = F.unix_micros("ts")
-    length = F.round(F.least(F.col("duration"), F.lit(_LONGEST_PLAY)) * 1_000_000).cast("long")
-    plays = (listens.withColumn("_row", row_digest(listens)).where(sound)
-             .select("_row", starts.alias("from"), (starts + F.greatest(length, F.lit(1))).alias("until")).distinct())
-    changes = (plays.select(F.explode(F.array(F.struct(F.col("from").alias("at"), F.lit(1).alias("change")),
-                                              F.struct(F.col("until").alias("at"), F.lit(-1).alias("change")))).alias("c"))
-               .groupBy(F.col("c.at").alias("at"))
-               .agg(F.sum("c.change").alias("change"), F.max(F.col("c.change") > 0).alias("starts")))
+    plays = (listens.withColumn("_row", row_digest(listens)).where(_has_length())
+             .select("_row", starts.alias("from"), (starts + F.greatest(_microseconds(), F.lit(1))).alias("until")).distinct())
+    changes = (_starts_and_ends(plays).groupBy("at")
+               .agg(F.sum("change").alias("net"), F.max(F.col("change") > 0).alias("starts")).withColumnRenamed("net", "change"))
     at_starts = running_totals(changes).where("starts")
     peak = F.max(F.struct("total", (-F.col("at")).alias("first"))).alias("peak")
     return (at_starts.groupBy(F.to_date(F.timestamp_micros("at")).alias("play_date")).agg(peak)
             .select("play_date", F.col("peak.total").cast("long").alias("peak_plays"), F.timestamp_micros(-F.col("peak.first")).alias("peak_ts")))
 
 
+def shared_accounts(listens: DataFrame) -> DataFrame:
+    """Users with several sessions playing at the same moment: for how long, how many at most, and since when.
+
+    Plays of one session that overlap count as one. A first running total, per session, tells when the session starts and stops playing; a
+    second one, per user, how many sessions play. The shared time is the sum of the moments at which sharing stops less those at which it
+    starts, so no task has to see all of a busy account's plays. Plays without a positive, finite duration are left out.
+    """
+    session, starts = ["user_id", "session_id"], F.unix_micros("ts")
+    plays = (listens.where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull() & _has_length())
+             .select(*session, starts.alias("from"), (starts + _microseconds()).alias("until")))
+    net = lambda changes, by: changes.groupBy(*by, "at").agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+    before = F.col("total") - F.col("change")
+    in_session = running_totals(net(_starts_and_ends(plays, *session), session), by=session)
+    switches = in_session.where((F.col("total") > 0) != (before > 0)).select("user_id", "at", F.when(F.col("total") > 0, 1).otherwise(-1).alias("change"))
+    sessions = running_totals(net(switches, ["user_id"]), by=["user_id"])
+    shared, was_shared = F.col("total") > 1, before > 1
+    moment = F.col("at").cast("decimal(20,0)")
+    return (sessions.where(shared | was_shared).groupBy("user_id")
+            .agg(F.sum(F.when(shared & ~was_shared, -moment).when(was_shared & ~shared, moment)).alias("_micros"),
+                 F.max("total").cast("int").alias("max_sessions"), F.min(F.when(shared, F.col("at"))).alias("_first"))
+            .select("user_id", (F.col("_micros").cast("double") / 1_000_000).alias("shared_seconds"), "max_sessions",
+                    F.timestamp_micros("_first").alias("first_shared_ts")))
+
+
 # ---------------------------------------------------------------- the topics against each other and the catalogue
 
 EVENT_IDENTITY = ("session_id", "item_in_session", "ts")

@@ -6,7 +6,7 @@ NULLs, repeated rows and repeated keys.
 
 import pytest
 
-from playmart.jobs import lake, reports
+from playmart.jobs import analytics, lake, reports
 from playmart.plans.sql import reference_sql
 from tests.conftest import data_root
 from tests.helpers import assert_same, duck
@@ -16,6 +16,8 @@ QUERIES = {
     "song_transitions": reports.song_transitions,
     "page_funnel": reports.page_funnel,
     "peak_concurrent_plays_daily": reports.peak_concurrent_plays_daily,
+    "shared_accounts_report": reports.shared_accounts_report,
+    "listener_features_daily": analytics.listener_features_daily,
     "reconcile_plays_with_page_views": reports.reconcile_plays_with_page_views,
     "unlisted_songs_report": reports.unlisted_songs_report,
     "page_status_summary": reports.page_status_summary,
