@@ -5,6 +5,7 @@ The lasting tables live under one folder, ``target``. ``read_tables`` gives them
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable, Sequence
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from playmart.config import prepare, work_dir
 from playmart.jobs.lake import replay_records
 from playmart.jobs.star import build_tables_from
-from playmart.plans import maintenance, refresh, reports, star
+from playmart.plans import maintenance, refresh, reports, staging, star, upkeep
 from playmart.schemas import LISTEN, PAGE_VIEW, TOPICS
 from playmart.sources.editions import latest_edition
 from playmart.sources.storage import overwrite_table
@@ -119,3 +120,44 @@ def repair_lake(lake: DataFrame, restored: str, records: DataFrame) -> DataFrame
     """Restore the decoded records that the lake has lost and the broker still holds; return the lake."""
     prepare(lake.sparkSession)
     return maintenance.restore_missing(lake, restored, records, decode_records)
+
+
+def expire_raw_events(spark: SparkSession, lake: str, staged: str, before: dt.date, arrived: DataFrame, songs: DataFrame, states: DataFrame,
+                      star_target: str) -> DataFrame:
+    """Delete the plays of dates before ``before`` from the databases ``lake`` and ``staged``, then take in those that have arrived since.
+
+    The star schema under ``star_target`` keeps the deleted plays: it takes in what is staged before anything is deleted, and the new days are added
+    to it in place. Reports, per UTC date, the plays in staging and in the star schema, those fully resolved, and those of paying users.
+    A second run changes nothing.
+    """
+    prepare(spark)
+    plays = f"{staged}.{LISTEN}"
+    upkeep.take_in_days(spark, star_target, spark.table(plays), songs, states)
+    for database in (lake, staged):
+        maintenance.expire_days(spark, f"{database}.{LISTEN}", before)
+    new = staging.staged_rows(arrived.where(F.to_date("ts") >= F.lit(before)), LISTEN)
+    first, last = new.agg(F.min(F.to_date("ts")), F.max(F.to_date("ts"))).first()
+    if first is not None:
+        staging.stage_range(spark, new, lake, LISTEN, first, last)
+        staging.stage_range(spark, spark.table(f"{lake}.{LISTEN}"), staged, LISTEN, first, last)
+    tables = refresh.read_objects(spark, upkeep.take_in_days(spark, star_target, spark.table(plays), songs, states))
+    by_date = lambda rows, name: rows.groupBy(F.to_date("ts").alias("event_date")).agg(F.count(F.lit(1)).alias(name))
+    resolved = upkeep.resolved_by_day(tables["wide_streams"], resolved_plays=F.count(F.lit(1)), paid_plays=F.count_if(F.col("level") == "paid"))
+    return (by_date(tables["fact_streams"], "fact_plays").join(by_date(spark.table(plays), "staged_plays"), "event_date", "left")
+            .join(resolved, "event_date", "left").fillna(0)
+            .select("event_date", "staged_plays", "fact_plays", "resolved_plays", "paid_plays"))
+
+
+def apply_catalogue_update(spark: SparkSession, target: str, songs: DataFrame, states: DataFrame) -> DataFrame:
+    """Take in a new edition of the song catalogue and correct the earlier plays it affects; report each date."""
+    prepare(spark)
+    return upkeep.apply_catalogue(spark, target, songs, states)
+
+
+def adopt_wire_field(spark: SparkSession, table: str, records: DataFrame, field: str, column: str) -> DataFrame:
+    """Keep the JSON text field ``field`` as ``column`` of a lake table, filled for the records that the broker still holds; return the table.
+
+    Later records carry it too if they are decoded with ``decode_records(records, {field: column})``.
+    """
+    prepare(spark)
+    return maintenance.adopt_field(spark, table, column, decode_records(records, {field: column}))

@@ -6,7 +6,9 @@ partition to one complete set of files.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,13 +98,34 @@ def erase_users(spark: SparkSession, table: str, users: DataFrame) -> DataFrame:
         marked.where(day.isin(touched) & F.col("_erased").isNull()).select(rows.columns).write.parquet(aside)
         kept = spark.read.schema(rows.schema).parquet(aside)
         kept.hint("rebalance", *DAY_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
-        data = ", ".join(f"`{c}`" for c in rows.columns if c not in DAY_PARTITIONS)
-        for d in (r["event_date"] for r in found if r["rows_erased"] and not r["rows_after"]):
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year={d.year}, month={d.month}, day={d.day}) SELECT {data} FROM {table} WHERE false")
-        spark.catalog.refreshTable(table)
+        _empty_days(spark, table, [r["event_date"] for r in found if r["rows_erased"] and not r["rows_after"]])
     return spark.createDataFrame(found, days.schema)
 
 
+def _empty_days(spark: SparkSession, table: str, days: Sequence[dt.date]) -> None:
+    """Leave the days' partitions without rows; Spark deletes their files."""
+    schema = spark.table(table).drop(*DAY_PARTITIONS).schema
+    nothing = f"_nothing_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([], schema).createOrReplaceTempView(nothing)
+    for d in days:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year={d.year}, month={d.month}, day={d.day}) SELECT * FROM {nothing}")
+    spark.catalog.dropTempView(nothing)
+    spark.catalog.refreshTable(table)
+
+
+def expire_days(spark: SparkSession, table: str, before: dt.date) -> None:
+    """Delete all rows of dates before ``before`` from a table partitioned by year, month and day.
+
+    The catalog knows the days, so no row is read. Emptied days are then dropped from it, and a second run finds none.
+    """
+    named = [dict(part.split("=") for part in r[0].split("/")) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    days = [dt.date(*[int(spec[c]) for c in DAY_PARTITIONS]) for spec in named if all(spec[c].isdigit() for c in DAY_PARTITIONS)]
+    expired = [d for d in days if d < before]
+    _empty_days(spark, table, expired)
+    for d in expired:
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION (year={d.year}, month={d.month}, day={d.day})")
+
+
 # ---------------------------------------------------------------- restoring lost records
 
 COORDINATES = ("topic", "topic_partition", "topic_offset")
@@ -123,3 +146,28 @@ def restore_missing(lake: DataFrame, restored: str, records: DataFrame, decode:
     missing = records.join(known, list(COORDINATES), "left_anti").dropDuplicates(list(COORDINATES))
     decode(missing).select(lake.columns).write.mode("append").parquet(restored)
     return lake.unionByName(spark.read.schema(lake.schema).parquet(restored))
+
+
+# ---------------------------------------------------------------- keeping a further field
+
+def adopt_field(spark: SparkSession, table: str, column: str, values: DataFrame) -> DataFrame:
+    """Add the text column ``column`` to a lake table and fill it for the records in ``values``; return the table.
+
+    ``values`` holds coordinates and the column. Rows without an entry there, such as those whose records the broker has dropped, keep what they
+    have. Only partitions in which a value is new are rewritten: first aside, then in place. A second run rewrites nothing.
+    """
+    if column not in spark.table(table).columns:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS (`{column}` string)")
+    rows = spark.table(table)
+    partitions = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    found = values.where(F.col(column).isNotNull()).select(*COORDINATES, F.col(column).alias("_found"))
+    filled = rows.join(found, list(COORDINATES), "left")
+    stale = filled.where(F.col("_found").isNotNull() & ~F.col("_found").eqNullSafe(F.col(column))).select(*partitions).distinct()
+    aside = work_dir(spark, "filled_rows")
+    affected = filled.join(F.broadcast(stale), partitions, "left_semi")  # one row per partition of the table
+    affected.withColumn(column, F.coalesce("_found", column)).select(rows.columns).write.parquet(aside)
+    kept = spark.read.schema(rows.schema).parquet(aside)
+    if not kept.isEmpty():
+        kept.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+        spark.catalog.refreshTable(table)
+    return spark.table(table)

@@ -18,14 +18,14 @@ from pyspark.sql import types as T
 from playmart.functions import row_digest
 from playmart.plans import star
 from playmart.plans.staging import staged_rows
-from playmart.schemas import LISTEN, TOPICS, staging_schema
+from playmart.schemas import LISTEN, SONG_COLUMNS, TOPICS, staging_schema
 from playmart.sources.editions import Edition, latest_edition, publish
 
 STAR_TABLES = ("dim_songs", "dim_artists", "dim_users", "dim_location", "dim_datetime", "fact_streams")
 OBJECTS = (*TOPICS, *STAR_TABLES, "wide_streams")
 
 
-def _fingerprint(lookup: DataFrame) -> str:
+def fingerprint(lookup: DataFrame) -> str:
     """Changes when any row does; rows' order doesn't matter."""
     rows = lookup.select(F.conv(F.left(F.hex(row_digest(lookup)), F.lit(15)), 16, 10).cast("decimal(38,0)").alias("row"))
     return "{}-{}".format(*rows.agg(F.count("row"), F.sum("row")).first())
@@ -61,8 +61,11 @@ def refresh(spark: SparkSession, target: str, lake: Mapping[str, DataFrame], son
     edition.store(star.dim_location(plays, states), "dim_location")
     edition.store(star.dim_datetime(spark, *bounds), "dim_datetime")
 
-    lookups = [_fingerprint(songs), _fingerprint(states), *(str(b) for b in calendar or ())]
-    kept = edition.notes.get("lookups") == lookups
+    lookups = [fingerprint(songs), fingerprint(states), *(str(b) for b in calendar or ())]
+    before = edition.notes.get("lookups", [None])
+    kept = before == lookups
+    if before[0] != lookups[0]:
+        edition.store(songs.select(*[name for name, _ in SONG_COLUMNS]), "songs")
     edition.notes["lookups"] = lookups
     since = min(days.get(LISTEN, ()), default="9999-12-31") if kept else ""
     dims = star.StarInputs(edition.table(spark, "dim_users", star_schemas(spark)["dim_users"]), star.artist_groups(songs), star.song_lookup(songs),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +35,9 @@ class Edition:
     parts: dict[str, dict[str, str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
-    def table(self, spark: SparkSession, name: str, schema: T.StructType, since: str = WHOLE) -> DataFrame:
-        """The table's rows; of a table kept by day, those from the date ``since`` on. Other days' folders aren't even listed."""
-        folders = [f"{self.root}/{folder}" for part, folder in sorted(self.parts.get(name, {}).items()) if part >= since]
+    def table(self, spark: SparkSession, name: str, schema: T.StructType, since: str = WHOLE, days: Collection[str] | None = None) -> DataFrame:
+        """The table's rows; of a table kept by day, those from the date ``since`` on, or of ``days``. Other days' folders aren't even listed."""
+        folders = [f"{self.root}/{folder}" for part, folder in sorted(self.parts.get(name, {}).items()) if part >= since and (days is None or part in days)]
         return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
     def after(self) -> Edition:

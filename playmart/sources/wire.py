@@ -8,6 +8,8 @@ only its raw text.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,9 +151,17 @@ def decode_topic(records: DataFrame, topic: str, value: str = "value") -> DataFr
                           *[parts[p].alias(p) for p in TIME_PARTS], CORRUPT_COLUMN)
 
 
-def decode_records(records: DataFrame) -> DataFrame:
+def _text_field(text: Column, wire: str) -> Column:
+    """A top-level field of a JSON object if it was written as a string, else NULL."""
+    value = F.from_json(text, T.StructType([T.StructField(wire, T.VariantType())]), {"allowUnquotedControlChars": "true"}).getField(wire)
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def decode_records(records: DataFrame, further: Mapping[str, str] | None = None) -> DataFrame:
     """Decode records of every topic with one parse: coordinates plus the key fields.
 
+    ``further`` maps the wire names of more text fields to their columns, which come last; only strings count.
+
     ``page`` is kept for page views only, and ``sessionid`` is accepted for
     listens only. Records of other topics keep their coordinates with NULL
     fields and ``is_corrupt`` false.
@@ -178,6 +188,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         get("level").alias("level"),
         F.when(F.col("topic") == PAGE_VIEW, get("page")).alias("page"),
         (known & ~F.col("_obj")).alias("is_corrupt"),
+        *[F.when(known & F.col("_obj"), _text_field(F.col("_text"), wire)).alias(name) for wire, name in (further or {}).items()],
     )
 
 
