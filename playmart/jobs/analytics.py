@@ -40,6 +40,11 @@ def artist_transition_rank_personalised(spark: SparkSession, root: str, k: int =
     return models.artists_to_try(_t(spark, root, "listen_events"), k)
 
 
+def related_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each artist, the ``k`` artists that its listeners also play."""
+    return models.related_artists(_t(spark, root, "listen_events"), k)
+
+
 def listener_features_daily(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the table of each listener's last seven days as of every date, by date, in the folder ``target`` if one is given."""
     rows = features.listener_features_daily(_t(spark, root, "listen_events"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from playmart.config import checkpoint_root
 from playmart.functions import clean_name
+from playmart.operators.overlaps import shared_members
 from playmart.operators.pagerank import pagerank
 from playmart.operators.restarted_ranks import restarted_ranks
 from playmart.plans.reports import song_transitions
@@ -56,6 +57,16 @@ def artists_to_try(listens: DataFrame, k: int = 10) -> DataFrame:
     return restarted_ranks(edges, own, k).select("user_id", "position", F.col("node").alias("artist"), "rank")
 
 
+def related_artists(listens: DataFrame, k: int = 10) -> DataFrame:
+    """For each artist, the ``k`` others whose listeners overlap most with its own: those of both, out of those of either."""
+    audience = listens.select(F.col("user_id").alias("member"), F.col("artist").alias("set")).dropna().distinct()
+    shared = F.col("shared")
+    pairs = shared_members(audience).withColumn("similarity", shared / (F.col("size") + F.col("other_size") - shared))
+    order = Window.partitionBy("set").orderBy(F.desc("similarity"), "other")
+    return (pairs.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+            .select(F.col("set").alias("artist"), "position", F.col("other").alias("related_artist"), "similarity", shared.alias("shared_listeners")))
+
+
 # ---------------------------------------------------------------- segments
 
 SEGMENT_PAGES = ("NextSong", "Thumbs Up", "Thumbs Down", "Add to Playlist", "Add Friend", "Roll Advert",

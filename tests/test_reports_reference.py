@@ -18,6 +18,7 @@ QUERIES = {
     "peak_concurrent_plays_daily": reports.peak_concurrent_plays_daily,
     "shared_accounts_report": reports.shared_accounts_report,
     "listener_features_daily": analytics.listener_features_daily,
+    "related_artists": analytics.related_artists,
     "reconcile_plays_with_page_views": reports.reconcile_plays_with_page_views,
     "unlisted_songs_report": reports.unlisted_songs_report,
     "page_status_summary": reports.page_status_summary,
