@@ -28,6 +28,7 @@ LEAST_SHARED_BYTES = 100
 # Records per archive file; a file is read by one task as a whole.
 FILE_RECORDS = 4_000
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+_NO_ID = "none"
 _FIELDS = ("url_key", "captured_at", "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 _SCHEMA = ("run string, url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, "
            "record_type string, refers_to long")
@@ -36,8 +37,8 @@ _SCHEMA = ("run string, url_key string, captured_at string, page_id long, payloa
 def write_archives(pages: DataFrame, path: str, captured_at: str = "2024-01-01T00:00:00Z") -> None:
     """Write one record per page (page_id, url, html) below ``path``.
 
-    Of pages with equal payloads of ``LEAST_SHARED_BYTES`` or more, the smallest page_id is the response. Null
-    payloads and URLs read as empty.
+    Of pages with equal payloads of ``LEAST_SHARED_BYTES`` or more, the smallest page_id is the response; where none has an id, all are. Null
+    payloads and URLs read as empty, and a page without an id is read back without one.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     # White space would end a header; other characters stay as they are.
@@ -47,12 +48,12 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "2024-01-01T0
     originals = stored(sized.where(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest")
                        .agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"), "originals")
     row = sized.join(originals, "digest", "left")
-    again = F.coalesce(F.col("original") != F.col("page_id"), F.lit(False))
+    again = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
     body = F.when(again, F.lit("")).otherwise(F.concat(F.lit(_HTTP), "html"))
     header = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     record = F.concat(
         F.lit("WARC/1.1\r\n"), header("WARC-Type", F.when(again, "revisit").otherwise("response")),
-        header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">"))),
+        header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit(_NO_ID)), F.lit(">"))),
         header("WARC-Target-URI", F.col("url")), header("WARC-Date", F.lit(captured_at)),
         header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")), header("X-Payload-Length", F.col("size").cast("string")),
         F.when(again, F.concat(header("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("original").cast("string"), F.lit(">"))),
@@ -81,7 +82,8 @@ def read_records(content: bytes) -> Iterator[tuple]:
         start, size = end + 4, int(header["Content-Length"])
         body, at = content[start:start + size], start + size + 4
         digest, payload_bytes = header["WARC-Payload-Digest"].removeprefix("sha256:"), int(header["X-Payload-Length"])
-        number = lambda name: int(header[name][len("<urn:page:"):-1])
+        named = lambda name: header[name][len("<urn:page:"):-1]
+        number = lambda name: None if named(name) == _NO_ID else int(named(name))
         if header["WARC-Type"] == "response":
             payload = body.split(b"\r\n\r\n", 1)[1]
             if len(payload) != payload_bytes or hashlib.sha256(payload).hexdigest() != digest:
@@ -90,6 +92,12 @@ def read_records(content: bytes) -> Iterator[tuple]:
                header["WARC-Type"], number("WARC-Refers-To") if "WARC-Refers-To" in header else None)
 
 
+def _place(capture: Sequence) -> tuple:
+    """Where a capture belongs in the index: by URL key, time and page_id, those without an id first."""
+    url, time, page_id = capture[:3]
+    return url, time, page_id is not None, page_id or 0
+
+
 def _columns(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(schema.types)], schema=schema)
 
@@ -105,7 +113,7 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
     def work(batches):
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                rows = sorted(read_records(content.as_buffer().to_pybytes()), key=lambda r: r[:3])
+                rows = sorted(read_records(content.as_buffer().to_pybytes()), key=_place)
                 for i in range(0, len(rows), 10_000):
                     yield _columns([(name, *r) for r in rows[i:i + 10_000]], _arrow_schema())
 
@@ -158,7 +166,7 @@ def capture_index(runs: DataFrame) -> DataFrame:
         by_run: dict[str, list[tuple]] = {}
         for batch in batches:
             for name, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                by_run.setdefault(name, []).append((tuple(row[:3]), tuple(row)))
+                by_run.setdefault(name, []).append((_place(row), tuple(row)))
         block: list[tuple] = []
         for _, row in merge_runs([by_run[name] for name in sorted(by_run)]):
             block.append(row)

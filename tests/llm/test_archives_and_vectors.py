@@ -21,6 +21,16 @@ def test_archives_round_trip(spark):
     assert archived_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_pages_without_an_id(spark):
+    """They are stored and read back, as revisits where a page with an id has the same payload."""
+    pages = [(None, "http://a.example", "a" * 200), (9, "http://a.example", "a" * 200), (None, "http://a.example", "b" * 200),
+             (None, "http://a.example", "b" * 200), (None, None, None), (-1, "http://a.example", "short")]
+    found = archived_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    got = sorted((str(r.page_id), r.payload_bytes, r.record_type, str(r.refers_to)) for r in found)
+    assert got == [("-1", 5, "response", "None"), ("9", 200, "response", "None"), ("None", 0, "response", "None"),
+                   ("None", 200, "response", "None"), ("None", 200, "response", "None"), ("None", 200, "revisit", "9")]
+
+
 def test_loser_tree_merges_any_runs():
     rng = random.Random(3)
     for k in range(9):
