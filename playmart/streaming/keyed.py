@@ -37,39 +37,60 @@ def _keep_until(state: GroupState, micros: int) -> None:
 
 # ---------------------------------------------------------------- first deliveries
 
+# Groups that a micro-batch's payloads are dealt into, by digest.
+_DEALT = 1024
+_ORDER = ["sent", "topic_partition", "topic_offset"]
+_DELIVERED = "topic string, digest string, topic_partition int, topic_offset long, sent long, value binary"
+
+
+def _first_of_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The first copy of each payload in a group; copies are dropped as they are read, however many there are."""
+    firsts = None
+    for batch in batches:
+        rows = batch if firsts is None else pd.concat([firsts, batch])
+        firsts = rows.sort_values(_ORDER).drop_duplicates(["topic", "digest"])
+    yield firsts
+
+
 def start_first_deliveries(records: DataFrame, out: str, checkpoint: str, lateness: str | None = None,
                            available_now: bool = False, trigger: str = "1 minute") -> StreamingQuery:
     """Pass each (topic, payload) on once, at its first delivery, and never again.
 
     Where copies share a micro-batch, the first by time, partition and offset counts. State is one flag per topic and digest of the payload.
-    Records without a value are dropped. With ``lateness``, a copy that comes later than that after the one before it passes as new.
+    Only the first copies within a micro-batch meet the state, which Spark's own deduplication keeps. Records without a value are dropped.
+    With ``lateness``, a copy that comes later than that after the one before it passes as new; this takes a timer and a Python call per payload.
     """
     rows = records.where(F.col("value").isNotNull())
     if lateness:
         rows = rows.withWatermark("msg_ts", lateness)
     rows = rows.select("topic", F.sha2("value", 256).alias("digest"), "msg_ts", F.unix_micros("msg_ts").alias("sent"), "topic_partition",
                        "topic_offset", "value")
+    if lateness:
+        passed = _first_by_timer(rows)
+    else:
+        dealt = rows.drop("msg_ts").groupBy(F.pmod(F.xxhash64("digest"), F.lit(_DEALT)))
+        passed = dealt.applyInPandas(_first_of_each, _DELIVERED).dropDuplicates(["topic", "digest"])
+    firsts = passed.select("topic", "topic_partition", "topic_offset", F.timestamp_micros("sent").alias("msg_ts"), "value")
+    writer = firsts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, trigger).start(out)
+
 
+def _first_by_timer(rows: DataFrame) -> DataFrame:
     def first(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         copies, last = [], 0
         for part in parts:
-            copies.append(part.sort_values(["sent", "topic_partition", "topic_offset"])[:1])
+            copies.append(part.sort_values(_ORDER)[:1])
             last = max(last, int(part["sent"].max()))
         if not state.exists:
             state.update((True,))
-            best = pd.concat(copies).sort_values(["sent", "topic_partition", "topic_offset"])[:1]
-            yield best[["topic", "topic_partition", "topic_offset", "sent", "value"]]
-        if lateness:
-            _keep_until(state, last)
+            best = pd.concat(copies).sort_values(_ORDER)[:1]
+            yield best[["topic", "digest", "topic_partition", "topic_offset", "sent", "value"]]
+        _keep_until(state, last)
 
-    passed = rows.groupBy("topic", "digest").applyInPandasWithState(
-        first, "topic string, topic_partition int, topic_offset long, sent long, value binary", "seen boolean", "append", _timeout(lateness))
-    firsts = passed.select("topic", "topic_partition", "topic_offset", F.timestamp_micros("sent").alias("msg_ts"), "value")
-    writer = firsts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, trigger).start(out)
+    return rows.groupBy("topic", "digest").applyInPandasWithState(first, _DELIVERED, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 # ---------------------------------------------------------------- from login to first song

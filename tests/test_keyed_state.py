@@ -66,3 +66,11 @@ def test_sessions_are_corrected_by_late_rows(spark, tmp_path, lateness):
             keyed.start_login_to_first_play(_stream(spark, LOGINS, f"{base}/logins"), _stream(spark, PLAYS, f"{base}/plays"), f"{base}/out", f"{base}/cp",
                                             lateness, available_now=True).awaitTermination()
         assert {r["session_id"]: r["wait_ms"] for r in keyed.login_to_first_play_result(spark, f"{base}/out").collect()} == want
+
+
+def test_first_deliveries_share_python_calls(spark, tmp_path):
+    """Without a bound on lateness, Spark's own deduplication keeps the state, not a Python call per payload."""
+    _land(spark, [("t", 0, n, _at(n), None, b"%d" % (n % 50)) for n in range(200)], RECORDS, f"{tmp_path}/in", 0)
+    query = keyed.start_first_deliveries(_stream(spark, RECORDS, f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/cp", available_now=True)
+    query.awaitTermination()
+    assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["dedupe"]
