@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from playmart.jobs import live
 from playmart.streaming import keyed
 
 START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -74,3 +75,13 @@ def test_first_deliveries_share_python_calls(spark, tmp_path):
     query = keyed.start_first_deliveries(_stream(spark, RECORDS, f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/cp", available_now=True)
     query.awaitTermination()
     assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["dedupe"]
+
+
+def test_redelivered_payloads_are_counted_and_passed_once(spark, tmp_path):
+    """One payload has more copies than an Arrow batch holds; the earliest comes last in the file."""
+    rows = [("t", 1, n, _at(30_000 - n), None, b"often") for n in range(25_000)] + [("t", 0, n, _at(n), None, b"%d" % n) for n in range(3000)]
+    spark.createDataFrame(rows, RECORDS).coalesce(1).write.parquet(f"{tmp_path}/wire_messages.parquet")
+    got = {r["value_text"]: (r["topic_offset"], r["copies"]) for r in live.stream_dedup_redelivered(spark, str(tmp_path)).collect()}
+    assert got == {"often": (0, 25_000)} | {str(n): (n, 1) for n in range(3000)}
+    first = {r["value_text"]: r["topic_offset"] for r in live.stream_dedup_first_delivery(spark, str(tmp_path)).collect()}
+    assert first == {"often": 24_999} | {str(n): n for n in range(3000)}
