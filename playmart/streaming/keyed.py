@@ -26,10 +26,6 @@ def _trigger(writer, available_now: bool, trigger: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
 
 
-def _timeout(lateness: str | None) -> str:
-    return GroupStateTimeout.EventTimeTimeout if lateness else GroupStateTimeout.NoTimeout
-
-
 def _keep_until(state: GroupState, micros: int) -> None:
     """Let the state go once no row of the key's last moment can be late any more."""
     state.setTimeoutTimestamp(max(micros // 1000, state.getCurrentWatermarkMs()) + 1)
@@ -102,15 +98,29 @@ def start_login_to_first_play(logins: DataFrame, plays: DataFrame, out: str, che
                               available_now: bool = False, trigger: str = "1 minute") -> StreamingQuery:
     """Join the login and play streams by session: the first successful login, and the first play at or after it.
 
-    An earlier login or play that arrives late corrects the session, in whatever order rows come. Besides the current pair, state holds
-    the plays before the login, as only those can still count if an earlier login turns up.
+    An earlier login or play that arrives late corrects the session, in whatever order rows come. State holds a session's first login and
+    the times of its plays, any of which may become the first if an earlier login turns up. With ``lateness``, a session goes once
+    nothing has come for so long; this takes a timer and a Python call per session.
     """
     events = (logins.where(F.col("success")).select("session_id", "ts", F.lit(True).alias("login"))
               .union(plays.select("session_id", "ts", F.lit(False).alias("login"))).where(F.col("session_id").isNotNull()))
     if lateness:
         events = events.withWatermark("ts", lateness)
     events = events.select("session_id", "ts", F.unix_micros("ts").alias("at"), "login")
+    if lateness:
+        pairs = _pairs_by_timer(events)
+    else:
+        sessions = events.groupBy("session_id").agg(F.min(F.when(F.col("login"), F.col("at"))).alias("login"),
+                                                    F.collect_set(F.when(~F.col("login"), F.col("at"))).alias("played"))
+        first = F.array_min(F.filter("played", lambda at: at >= F.col("login")))
+        pairs = sessions.select("session_id", "login", first.alias("first")).where(F.col("first").isNotNull())
+    rows = pairs.select("session_id", F.timestamp_micros("login").alias("login_ts"), F.timestamp_micros("first").alias("first_play_ts"))
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(changelog_writer(out))
+    return _trigger(writer, available_now, trigger).start()
+
 
+def _pairs_by_timer(events: DataFrame) -> DataFrame:
+    """The pairs that change. Besides a session's pair, state holds the plays before the login, as only those can still count."""
     def pair(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
@@ -128,14 +138,10 @@ def start_login_to_first_play(logins: DataFrame, plays: DataFrame, out: str, che
         state.update((login, sorted(p for p in played if login is None or p < login or p == first)))
         if first is not None and (login, first) != (before, first_before):
             yield pd.DataFrame({"session_id": [key[0]], "login": [login], "first": [first]})
-        if lateness:
-            _keep_until(state, last)
+        _keep_until(state, last)
 
-    pairs = events.groupBy("session_id").applyInPandasWithState(
-        pair, "session_id int, login long, first long", "login long, played array<long>", "update", _timeout(lateness))
-    rows = pairs.select("session_id", F.timestamp_micros("login").alias("login_ts"), F.timestamp_micros("first").alias("first_play_ts"))
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(changelog_writer(out))
-    return _trigger(writer, available_now, trigger).start()
+    return events.groupBy("session_id").applyInPandasWithState(
+        pair, "session_id int, login long, first long", "login long, played array<long>", "update", GroupStateTimeout.EventTimeTimeout)
 
 
 def login_to_first_play_result(spark: SparkSession, out: str) -> DataFrame:

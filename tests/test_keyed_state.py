@@ -85,3 +85,13 @@ def test_redelivered_payloads_are_counted_and_passed_once(spark, tmp_path):
     assert got == {"often": (0, 25_000)} | {str(n): (n, 1) for n in range(3000)}
     first = {r["value_text"]: r["topic_offset"] for r in live.stream_dedup_first_delivery(spark, str(tmp_path)).collect()}
     assert first == {"often": 24_999} | {str(n): n for n in range(3000)}
+
+
+def test_sessions_need_no_python_calls(spark, tmp_path):
+    """Without a bound on lateness, an aggregate keeps the sessions, not a Python call for each."""
+    _land(spark, [(n, _at(0), True) for n in range(50)], LOGINS, f"{tmp_path}/logins", 0)
+    _land(spark, [(n, _at(n)) for n in range(50)], PLAYS, f"{tmp_path}/plays", 0)
+    query = keyed.start_login_to_first_play(_stream(spark, LOGINS, f"{tmp_path}/logins"), _stream(spark, PLAYS, f"{tmp_path}/plays"), f"{tmp_path}/out",
+                                            f"{tmp_path}/cp", available_now=True)
+    query.awaitTermination()
+    assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
