@@ -52,8 +52,6 @@ _PASSWORD = r"(?i)^(?:passw(?:or)?d|api[_-]?key) ?[=:] ?"
 _SPANS = "array<struct<kind:string,start:int,stop:int,found:string,near:string,next:string>>"
 FEATURES = ("is_password", "is_email", "is_card", "is_phone", "is_secret", "size", "digits", "letters", "separators", "plus",
             "parentheses", "variety", "hinted", "word_before", "word_after")
-# Proposals that the trees are learned from, at most; half of them set the thresholds.
-SAMPLE_ROWS = 20_000
 # Least share of good spans among those at or above a kind's threshold.
 PRECISION = 0.95
 
@@ -156,8 +154,8 @@ def _tree(node) -> tuple | float:
     return FEATURES[split.featureIndex()], float(split.threshold()), _tree(node.leftChild()), _tree(node.rightChild())
 
 
-def _examples(docs: DataFrame, rows: int) -> DataFrame:
-    """At most ``rows`` distinct proposals with features and a label: whether there is evidence for their kind."""
+def _examples(docs: DataFrame) -> DataFrame:
+    """All distinct proposals as features and a label: whether there is evidence for their kind. Those that look alike are one row with their number as ``weight``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     spans = docs.select(F.explode(proposed_spans(text)).alias("span")).select("span.*").dropDuplicates(["kind", "found"])
     span = F.struct(*[F.col(c) for c in ("kind", "start", "stop", "found", "near", "next")])
@@ -168,22 +166,22 @@ def _examples(docs: DataFrame, rows: int) -> DataFrame:
     good = (F.when(F.col("kind") == "secret", mixed | word)
             .when(F.col("kind") == "email", address.rlike(_ADDRESS))
             .when(F.col("kind") == "phone", numbered & _valid(span)).otherwise(_valid(span)))
-    return (spans.orderBy(F.xxhash64("found", "kind"), "found", "kind").limit(rows)
-            .select("kind", (F.xxhash64("kind", "found") % 2 == 0).alias("held"), good.cast("double").alias("label"),
-                    *[value.alias(name) for name, value in _features(span).items()]))
+    return (spans.select("kind", (F.xxhash64("kind", "found") % 2 == 0).alias("held"), good.cast("double").alias("label"),
+                         *[value.alias(name) for name, value in _features(span).items()])
+            .groupBy("kind", "held", "label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 
-def learn_detector(docs: DataFrame, rows: int = SAMPLE_ROWS, precision: float = PRECISION) -> Detector:
-    """Learn trees and thresholds from the proposals in ``docs``; without both good and bad examples, none."""
-    examples = stored(_examples(docs, rows), "span-examples")
+def learn_detector(docs: DataFrame, precision: float = PRECISION) -> Detector:
+    """Learn trees from one half of all proposals in ``docs`` and thresholds from the other; without both good and bad examples, none."""
+    examples = stored(_examples(docs), "span-examples")
     learned = examples.where("not held")
     if learned.select("label").distinct().count() < 2:
         return Detector()
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    model = GBTClassifier(labelCol="label", maxDepth=3, maxIter=8, stepSize=0.3, seed=7).fit(assembler.transform(learned))
+    model = GBTClassifier(labelCol="label", weightCol="weight", maxDepth=3, maxIter=8, stepSize=0.3, seed=7).fit(assembler.transform(learned))
     scored = model.transform(assembler.transform(examples.where("held")))
     bins = (scored.groupBy("kind", F.floor(vector_to_array("probability")[1] * 50).alias("bin"))
-            .agg(F.sum("label").alias("good"), F.count("*").alias("n")).collect())
+            .agg(F.sum(F.col("label") * F.col("weight")).alias("good"), F.sum("weight").alias("n")).collect())
     thresholds = {}
     for kind in KINDS:
         good = total = 0.0

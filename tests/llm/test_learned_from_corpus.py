@@ -26,6 +26,14 @@ def test_secrets_and_national_numbers_are_redacted(spark, docs, table):
     assert {(r["spans"], r["rule_spans"]) for r in clean} == {("mine", 1)}
 
 
+def test_every_proposal_is_an_example(spark):
+    """Made-up numbers, each in a text of its own."""
+    numbers = spark.range(50_000).select(F.format_string("ring 555-%03d-%04d now", (F.col("id") / 10_000).cast("int") + 200, F.col("id") % 10_000).alias("text"))
+    examples = personal_data._examples(numbers)
+    assert examples.agg(F.sum("weight")).first()[0] == 50_000
+    assert examples.count() < 100
+
+
 def test_plain_english_is_not_toxic(spark, docs, table):
     lexicon = jobs.toxicity_lexicon(docs, spark.read.parquet(f"{data_root('sf0.1')}/labels.parquet"))
     plain = ["Ugly weather today", "A pigeon sat on the roof of the old house.", "The pigment faded.", "A foolproof plan", "Beef jerky for lunch",
