@@ -59,3 +59,12 @@ def test_lexicon_matches_equal_a_plain_scan():
             if entry and (entry != "ugly" or "you" in chosen[max(i - 3, 0):i]):
                 want[entry] += 1
         assert toxicity.matches(automaton, " ".join(chosen), lexicon.stems) == want, chosen
+
+
+def test_rare_kinds_count_among_many_numbers(spark):
+    """Made-up passwords, four in 200,000 texts with made-up numbers, still set a threshold for secrets."""
+    parts = (F.col("id") / 10_000).cast("int") + 200, F.col("id") % 10_000
+    number = F.when(F.col("id") % 2 == 0, F.format_string("sum 555 %03d %04d now", *parts)).otherwise(F.format_string("call 555-%03d-%04d now", *parts))
+    secret = F.format_string("password: hunter%d", F.col("id") + 2)
+    detector = personal_data.learn_detector(spark.range(200_004).select(F.when(F.col("id") >= 200_000, secret).otherwise(number).alias("text")))
+    assert "secret" in detector.thresholds
