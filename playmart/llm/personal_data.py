@@ -11,9 +11,11 @@ expression, so finding spans needs no join and no shuffle.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -171,16 +173,31 @@ def _examples(docs: DataFrame) -> DataFrame:
             .groupBy("kind", "held", "label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 
+def _fit(examples: DataFrame) -> GBTClassificationModel | None:
+    """Trees from all of ``examples``, or none if these are all good or all bad."""
+    rows, labels = examples.agg(F.count(F.lit(1)), F.count_distinct("label")).first()
+    if labels < 2:
+        return None
+    # Spark looks for split points in a sample only if there are more rows than the square of the bins.
+    bins = max(32, math.isqrt(rows) + 1)
+    return GBTClassifier(labelCol="label", weightCol="weight", maxDepth=3, maxIter=8, stepSize=0.3, maxBins=bins, seed=7).fit(examples)
+
+
 def learn_detector(docs: DataFrame, precision: float = PRECISION) -> Detector:
-    """Learn trees from one half of all proposals in ``docs`` and thresholds from the other; without both good and bad examples, none."""
-    examples = stored(_examples(docs), "span-examples")
-    learned = examples.where("not held")
-    if learned.select("label").distinct().count() < 2:
-        return Detector()
+    """Learn trees and thresholds from all proposals in ``docs``; without both good and bad examples, none.
+
+    For the thresholds, each half of the proposals is judged by trees that learned from the other half.
+    """
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    model = GBTClassifier(labelCol="label", weightCol="weight", maxDepth=3, maxIter=8, stepSize=0.3, seed=7).fit(assembler.transform(learned))
-    scored = model.transform(assembler.transform(examples.where("held")))
-    bins = (scored.groupBy("kind", F.floor(vector_to_array("probability")[1] * 50).alias("bin"))
+    examples = assembler.transform(stored(_examples(docs), "span-examples"))
+    model = _fit(examples)
+    if model is None:
+        return Detector()
+    halves = [examples.where("not held"), examples.where("held")]
+    scored = [judge.transform(half) for half, other in zip(halves, reversed(halves)) if (judge := _fit(other))]
+    if not scored:
+        return Detector()
+    bins = (reduce(DataFrame.union, scored).groupBy("kind", F.floor(vector_to_array("probability")[1] * 50).alias("bin"))
             .agg(F.sum(F.col("label") * F.col("weight")).alias("good"), F.sum("weight").alias("n")).collect())
     thresholds = {}
     for kind in KINDS:

@@ -68,3 +68,12 @@ def test_rare_kinds_count_among_many_numbers(spark):
     secret = F.format_string("password: hunter%d", F.col("id") + 2)
     detector = personal_data.learn_detector(spark.range(200_004).select(F.when(F.col("id") >= 200_000, secret).otherwise(number).alias("text")))
     assert "secret" in detector.thresholds
+
+
+@pytest.mark.parametrize("half", [0, 1])
+def test_proposals_of_either_half_set_thresholds(spark, half):
+    """Made-up passwords that all fall into one half of the proposals."""
+    secret = F.format_string("password: hunter%d", F.col("id"))
+    secrets = spark.range(100).select(secret.alias("text")).where(F.abs(F.xxhash64(F.lit("secret"), "text") % 2) == half)
+    numbers = spark.range(1000).select(F.when(F.col("id") % 2 == 0, F.format_string("sum 555 200 %04d now", "id")).otherwise(F.format_string("call 555-200-%04d now", "id")).alias("text"))
+    assert "secret" in personal_data.learn_detector(secrets.union(numbers)).thresholds
