@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.config import work_dir
+from playmart.operators.joins import broadcast_if_bounded
 from playmart.sources.storage import names_in
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -83,21 +84,22 @@ def erase_users(spark: SparkSession, table: str, users: DataFrame) -> DataFrame:
     """Remove every row of ``users`` (column user_id) from a table partitioned by year, month and day; report each day.
 
     Only days that hold such rows are rewritten: what stays is first written aside, then replaces the day, whose old files Spark
-    deletes. Rows without a user id stay, and rows keep their values and repeats. A second run erases nothing. If a run stops, run it again.
+    deletes. Rows are not shuffled for it, since they already lie by day. Rows without a user id stay, and rows keep their values and repeats. A second run erases nothing. If a run stops, run it again.
     Returns event_date, rows_before, rows_erased and rows_after.
     """
     rows = spark.table(table)
     day = F.make_date(*DAY_PARTITIONS)
-    marked = rows.join(users.select("user_id", F.lit(True).alias("_erased")).dropDuplicates(["user_id"]), "user_id", "left")
+    erased = broadcast_if_bounded(users.select("user_id", F.lit(True).alias("_erased")).dropDuplicates(["user_id"]))
+    marked = rows.join(erased, "user_id", "left")
     days = (marked.groupBy(day.alias("event_date")).agg(F.count(F.lit(1)).alias("rows_before"), F.count("_erased").alias("rows_erased"))
             .withColumn("rows_after", F.col("rows_before") - F.col("rows_erased")))
     found = days.collect()  # one row per day
     touched = [r["event_date"] for r in found if r["rows_erased"]]
     if touched:
         aside = work_dir(spark, "kept_rows")
-        marked.where(day.isin(touched) & F.col("_erased").isNull()).select(rows.columns).write.parquet(aside)
+        marked.where(day.isin(touched) & F.col("_erased").isNull()).select(rows.columns).write.option("compression", "zstd").parquet(aside)
         kept = spark.read.schema(rows.schema).parquet(aside)
-        kept.hint("rebalance", *DAY_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+        kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
         _empty_days(spark, table, [r["event_date"] for r in found if r["rows_erased"] and not r["rows_after"]])
     return spark.createDataFrame(found, days.schema)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.jobs import lasting
-from playmart.plans import staging
+from playmart.plans import maintenance, staging
 from playmart.schemas import PAGE_VIEW, TOPICS
 from playmart.sources.tables import read_table
 from playmart.sources.wire import decode_records
@@ -47,3 +47,18 @@ def test_lost_records_return_once(spark, tmp_path):
     for _ in range(2):
         assert _rows(lasting.repair_lake(lake, str(tmp_path / "restored"), held)) == want
     assert _rows(lasting.repair_lake(lake, str(tmp_path / "restored"), held.limit(0))) == want
+
+
+def test_erasing_does_not_shuffle_the_rows_that_stay(spark, tmp_path):
+    """Made-up rows of one day in three files, which a shuffle would merge into one."""
+    table = f"days_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {table} (user_id bigint, year int, month int, day int) USING parquet PARTITIONED BY (year, month, day) LOCATION '{tmp_path}/days'")
+    day = [F.lit(n).alias(name) for n, name in ((2024, "year"), (3, "month"), (1, "day"))]
+    spark.range(0, 300, 1, 3).select(F.col("id").alias("user_id"), *day).write.insertInto(table)
+    spark.createDataFrame([(5,), (150,), (5,)], "user_id long").write.parquet(f"{tmp_path}/users")
+    report = maintenance.erase_users(spark, table, spark.read.parquet(f"{tmp_path}/users")).first()
+    assert (report["rows_before"], report["rows_erased"], report["rows_after"]) == (300, 2, 298)
+    kept = spark.table(table).select("user_id", F.input_file_name().alias("file")).collect()
+    assert sorted(r["user_id"] for r in kept) == [n for n in range(300) if n not in (5, 150)]
+    assert len({r["file"] for r in kept}) == 3
+    spark.sql(f"DROP TABLE {table}")
