@@ -3,7 +3,9 @@
 The history is a gaps-and-islands computation. A version starts at an
 entity's first row and at every row whose tracked attributes differ from
 the row before it in a fixed total order (time, then the tracked columns with
-NULLs last). Rows are first ordered within (entity, day) so that a busy
+NULLs last). Rows with the same attributes on the same day are first reduced
+to their first and last moment, which are all that counts unless attributes
+alternate within the day. What is left is ordered within (entity, day) so that a busy
 entity is spread over many tasks; only the first and last row of each day and
 the in-day change rows reach a second, per-entity window, which links each day
 to the one before it and closes each version at the next one's start.
@@ -16,7 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.config import work_dir
 from playmart.functions import OPEN_END, null_safe_differs
+from playmart.operators.joins import broadcast_if_bounded
+from playmart.sources.storage import overwrite_table
 
 
 def _order(ts: str, tracked: Sequence[str]) -> list[Column]:
@@ -56,12 +61,32 @@ def type2_history(
                                      list(flat_tiebreak or tracked)))
 
 
+def _turning_points(keyed: DataFrame, key: str, ts: str, tracked: list[str], day: str) -> DataFrame:
+    """The rows of ``keyed`` that can start or end a run of equal attributes, with their ``day``.
+
+    Where the time spans of a day's different attributes are apart, these are the ends of each span. Other days, which are few, keep all rows.
+    """
+    spark = keyed.sparkSession
+    dated = keyed.withColumn(day, F.to_date(ts))
+    before = Window.partitionBy(key, day).orderBy("_first", "_last").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (dated.groupBy(key, day, *tracked).agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+             .withColumn("_mixed", F.coalesce(F.max("_last").over(before) >= F.col("_first"), F.lit(False))))
+    spans = overwrite_table(spans, work_dir(spark, "attribute_spans"))
+    mixed = overwrite_table(spans.where("_mixed").select(key, day).distinct(), work_dir(spark, "mixed_days"))
+    ends = F.explode(F.array_distinct(F.array("_first", "_last"))).alias(ts)
+    if mixed.isEmpty():
+        return spans.select(key, ends, *tracked, day)
+    mixed = broadcast_if_bounded(mixed)
+    apart = spans.join(mixed, (spans[key] == mixed[key]) & (spans[day] == mixed[day]), "left_anti").select(key, ends, *tracked, day)
+    return apart.unionByName(dated.join(mixed, [key, day], "left_semi"))
+
+
 def _versioned(keyed: DataFrame, key: str, ts: str, tracked: list[str]) -> DataFrame:
     day = "_day"
     in_day = Window.partitionBy(key, day).orderBy(*_order(ts, tracked))
     prev = [F.lag(c).over(in_day) for c in tracked]
     marked = (
-        keyed.withColumn(day, F.to_date(ts))
+        _turning_points(keyed, key, ts, tracked, day)
         .withColumns({
             "_first_of_day": F.lag(F.lit(1)).over(in_day).isNull(),
             "_last_of_day": F.lead(F.lit(1)).over(in_day).isNull(),

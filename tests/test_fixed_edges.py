@@ -6,7 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from playmart.operators.history import type2_history
+from playmart.operators.history import _turning_points, type2_history
 from playmart.plans import star
 from playmart.streaming import live
 
@@ -59,3 +59,14 @@ def test_a_level_row_nine_days_late_gives_its_change(spark, tmp_path):
         live.start_level_changes(stream, f"{tmp_path}/out", f"{tmp_path}/cp", available_now=True).awaitTermination()
     got = live.level_changes_result(spark, f"{tmp_path}/out").select(F.unix_seconds("change_ts"), "from_level", "to_level").collect()
     assert sorted(map(tuple, got)) == [(int(_at(20).timestamp()), "free", "paid"), (int(_at(21, 0, 5).timestamp()), "paid", "free")]
+
+
+def test_history_orders_only_what_can_change_it(spark):
+    """Plays with unchanged attributes leave two rows of their day; where levels alternate, all rows stay and each change counts."""
+    at = lambda day, second: _at(day) + dt.timedelta(seconds=second)
+    steady = [(1, at(1, n), "free") for n in range(500)] + [(1, at(2, n), "free" if n < 250 else "paid") for n in range(500)]
+    rows = spark.createDataFrame(steady + [(1, at(3, n), "paid" if n % 2 else None) for n in range(4)], "user_id long, ts timestamp, level string")
+    assert _turning_points(rows, "user_id", "ts", ["level"], "_day").count() == 2 + 4 + 4
+    versions = type2_history(rows, "user_id", "ts", ["level"]).orderBy("version").select("level", F.unix_seconds("first_ts")).collect()
+    assert [tuple(r) for r in versions] == [(level, int(at(day, second).timestamp())) for level, day, second in
+                                            [("free", 1, 0), ("paid", 2, 250), (None, 3, 0), ("paid", 3, 1), (None, 3, 2), ("paid", 3, 3)]]
