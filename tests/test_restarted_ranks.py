@@ -44,13 +44,13 @@ def _check(rows, want):
         assert len({r[2] for r in found}) == len(found)
 
 
-@pytest.mark.parametrize("shared_edges", [0, 100])
-def test_small_graph(spark, shared_edges):
+@pytest.mark.parametrize("shared_edges, hubs", [(0, 0), (100, 0), (100, 2), (100, 100)])
+def test_small_graph(spark, shared_edges, hubs):
     """Dead ends, a loop nobody enters, an own node without edges, and users who can reach nothing new."""
     edges = [("a", "b", 3.0), ("a", "c", 1.0), ("b", "a", 2.0), ("c", "d", 1.0), ("x", "y", 1.0), ("y", "x", 5.0)]
     own = [(1, "a"), (2, "c"), (2, "lonely"), (3, "d"), (4, "x"), (4, "a"), (-5, "lonely")]
     got = restarted_ranks(spark.createDataFrame(edges, "src string, dst string, weight double"),
-                          spark.createDataFrame(own, "user_id long, node string"), 2, shared_edges=shared_edges)
+                          spark.createDataFrame(own, "user_id long, node string"), 2, shared_edges=shared_edges, hubs=hubs)
     _check(got.collect(), _solved(edges, own, 2))
 
 
@@ -63,5 +63,16 @@ def test_given_plays(spark, scale):
     _check(models.artists_to_try(listens).collect(), _solved([tuple(r) for r in edges.collect()], own, 10))
 
 
+def test_edges_between_hubs_are_followed_once(spark):
+    """Users' ranks are solved for without passing over the edges between hubs again, and are right for any number of hubs."""
+    rng = np.random.default_rng(7)
+    pairs = {(int(a), int(b)) for a, b in (60 * rng.random((900, 2)) ** 3).astype(int) if a != b}
+    edges = [(f"n{a}", f"n{b}", float(rng.integers(1, 9))) for a, b in sorted(pairs)]
+    own = sorted({(int(u), f"n{n}") for u, n in zip(rng.integers(0, 150, 600), rng.integers(0, 60, 600))})
+    table, owned = spark.createDataFrame(edges, "src string, dst string, weight double"), spark.createDataFrame(own, "user_id long, node string")
+    for hubs in (5, 20):
+        _check(restarted_ranks(table, owned, 10, hubs=hubs).collect(), _solved(edges, own, 10))
+
+
 def test_no_plays(spark, sf001):
     assert models.artists_to_try(read_table(spark, sf001, "listen_events").limit(0)).collect() == []
