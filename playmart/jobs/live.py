@@ -37,7 +37,7 @@ def stream_dedup_redelivered(spark: SparkSession, root: str) -> DataFrame:
     copies = live.start_payload_copies(records, f"{out}/copies", f"{cp}/copies", available_now=True)
     first.awaitTermination()
     copies.awaitTermination()
-    return live.payload_copies_result(spark, f"{out}/copies")
+    return live.payload_copies_result(spark, f"{out}/copies", spark.read.schema(RECORD_SCHEMA).parquet(f"{out}/first"))
 
 
 def stream_dedup_first_delivery(spark: SparkSession, root: str) -> DataFrame:

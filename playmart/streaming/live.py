@@ -35,7 +35,7 @@ WINDOW_COUNTS = _schema("window_start timestamp, window_end timestamp, plays big
 SLIDING_COUNTS = _schema("window_start timestamp, window_end timestamp, user_id bigint, plays bigint")
 FAILURE_COUNTS = _schema("user_id bigint, window_start timestamp, window_end timestamp, failures bigint")
 ACTIVE_SPANS = _schema("user_id bigint, span timestamp, first_ts timestamp, last_ts timestamp, plays bigint")
-PAYLOADS = _schema("topic string, payload_hash string, value binary, topic_partition int, "
+PAYLOADS = _schema("topic string, payload_hash string, topic_partition int, "
                    "topic_offset bigint, msg_ts timestamp, copies bigint")
 SONG_COUNTS = _schema("artist string, song string, plays bigint")
 LEVEL_POINTS = _schema("user_id bigint, hour timestamp, points array<struct<ts:timestamp,level:string>>")
@@ -149,21 +149,25 @@ def session_windows_result(spark: SparkSession, out: str, gap: str = "30 minutes
 
 def start_payload_copies(records: DataFrame, out: str, checkpoint: str, available_now: bool = False,
                          trigger: str = "1 minute") -> StreamingQuery:
-    """Per (topic, payload): its earliest copy by (partition, offset) and the number of copies."""
+    """Per (topic, payload): its earliest copy by (partition, offset) and the number of copies.
+
+    Payloads are known by their digests here, so neither the state nor the changelog holds them.
+    """
     rows = records.where(F.col("value").isNotNull())
     agg = (rows.groupBy("topic", F.sha2("value", 256).alias("payload_hash"))
-           .agg(F.min(F.struct("topic_partition", "topic_offset", "msg_ts", "value")).alias("first"),
+           .agg(F.min(F.struct("topic_partition", "topic_offset", "msg_ts")).alias("first"),
                 F.count(F.lit(1)).alias("copies"))
-           .select("topic", "payload_hash", F.col("first.value").alias("value"),
-                   F.col("first.topic_partition").alias("topic_partition"),
+           .select("topic", "payload_hash", F.col("first.topic_partition").alias("topic_partition"),
                    F.col("first.topic_offset").alias("topic_offset"),
                    F.col("first.msg_ts").alias("msg_ts"), "copies"))
     return _start(agg, "update", changelog_writer(out), checkpoint, available_now, trigger)
 
 
-def payload_copies_result(spark: SparkSession, out: str) -> DataFrame:
+def payload_copies_result(spark: SparkSession, out: str, deliveries: DataFrame) -> DataFrame:
+    """Copies of each payload so far, with its text from ``deliveries``, the payloads as they were passed on (``topic``, ``value``)."""
     current = latest(read_changelog(spark, out, PAYLOADS), ["topic", "payload_hash"])
-    return current.select("topic", "topic_partition", "topic_offset", "msg_ts",
+    payloads = deliveries.select("topic", F.sha2("value", 256).alias("payload_hash"), "value")
+    return current.join(payloads, ["topic", "payload_hash"]).select("topic", "topic_partition", "topic_offset", "msg_ts",
                           value_text("value").alias("value_text"), "copies")
 
 

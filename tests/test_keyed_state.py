@@ -10,6 +10,7 @@ import pytest
 
 from playmart.jobs import live
 from playmart.streaming import keyed
+from playmart.streaming import live as live_streams
 
 START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 RECORDS = "topic string, topic_partition int, topic_offset long, msg_ts timestamp, msg_key binary, value binary"
@@ -87,6 +88,15 @@ def test_redelivered_payloads_are_counted_and_passed_once(spark, tmp_path):
     assert first == {"often": 24_999} | {str(n): n for n in range(3000)}
 
 
+def test_copies_are_counted_without_keeping_payloads(spark, tmp_path):
+    """What is written for each payload doesn't grow with its length; the text comes from the first deliveries."""
+    rows = [("t", 0, n, _at(n), None, b"%d" % (n % 40) * 5000) for n in range(200)]
+    _land(spark, rows, RECORDS, f"{tmp_path}/in", 0)
+    records = _stream(spark, RECORDS, f"{tmp_path}/in")
+    live_streams.start_payload_copies(records, f"{tmp_path}/out", f"{tmp_path}/cp", available_now=True).awaitTermination()
+    assert "value" not in spark.read.parquet(f"{tmp_path}/out").columns
+
+
 def test_sessions_need_no_python_calls(spark, tmp_path):
     """Without a bound on lateness, an aggregate keeps the sessions, not a Python call for each."""
     _land(spark, [(n, _at(0), True) for n in range(50)], LOGINS, f"{tmp_path}/logins", 0)
