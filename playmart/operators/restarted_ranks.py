@@ -93,7 +93,10 @@ def _within_tasks(links: DataFrame, own: DataFrame, k: int, hubs: int) -> DataFr
     if len(names) > hubs:
         for id_, back in spark.range(0, hubs, 1, 4 * cores).mapInPandas(returning, "id long, back binary").toPandas().itertuples(index=False):
             between[:, id_] -= np.frombuffer(back)
-    graph = spark.sparkContext.broadcast((names, np.linalg.inv(between)))
+    # A task inverts the matrix, as numpy's threads can block each other in the driver's process.
+    matrix = spark.sparkContext.broadcast(between)
+    solved = spark.sparkContext.parallelize([0], 1).map(lambda _: np.linalg.inv(matrix.value)).collect()[0]
+    graph = spark.sparkContext.broadcast((names, solved))
 
     # An own node without edges keeps its part of the restarts, so it counts, though nothing flows from it.
     users = own.join(number, "node", "left").groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.collect_list("id").alias("ids"))
