@@ -61,7 +61,7 @@ def related_artists(listens: DataFrame, k: int = 10) -> DataFrame:
     """For each artist, the ``k`` others whose listeners overlap most with its own: those of both, out of those of either."""
     audience = listens.select(F.col("user_id").alias("member"), F.col("artist").alias("set")).dropna().distinct()
     shared = F.col("shared")
-    pairs = shared_members(audience).withColumn("similarity", shared / (F.col("size") + F.col("other_size") - shared))
+    pairs = shared_members(audience, closest=k).withColumn("similarity", shared / (F.col("size") + F.col("other_size") - shared))
     order = Window.partitionBy("set").orderBy(F.desc("similarity"), "other")
     return (pairs.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
             .select(F.col("set").alias("artist"), "position", F.col("other").alias("related_artist"), "similarity", shared.alias("shared_listeners")))
